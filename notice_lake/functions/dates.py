@@ -14,37 +14,37 @@ from pyspark.sql import functions as F
 from .strings import WS, non_empty
 
 _SEP = r"[.\-/]"
-_YMD = rf"(\d{{4}}){_SEP}(\d{{1,2}}){_SEP}(\d{{1,2}})"
-
-# (pattern, year offset, digits only), in priority order. Year, month and day are the first
-# three digit runs of the match, or fixed positions when the match is digits only.
-DATE_PATTERNS: list[tuple[str, int, bool]] = [
-    (rf"{_YMD}{WS}*~{WS}*(\d{{4}}){_SEP}(\d{{1,2}}){_SEP}(\d{{1,2}})", 0, False),  # a range gives its start
-    (_YMD, 0, False),  # yyyy-M-d
-    (r"(?<!\d)\d{8}(?!\d)", 0, True),  # exactly 8 digits
-    (r"(?<!\d)\d{12}(?!\d)", 0, True),  # exactly 12 digits, time ignored
-    (rf"(\d{{2}}){_SEP}(\d{{1,2}}){_SEP}(\d{{1,2}})", 2000, False),  # yy-M-d
-    (rf"(\d{{4}})년{WS}*(\d{{1,2}})월{WS}*(\d{{1,2}})일", 0, False),  # yyyy년 M월 d일
+_YMD = rf"\d{{4}}{_SEP}\d{{1,2}}{_SEP}\d{{1,2}}"
+
+# (pattern, rewrite, Spark date pattern), in priority order. Group 1 of each pattern holds the
+# date text; the rewrite turns it into text the Spark pattern reads strictly, so impossible
+# dates such as 2024-02-30 give null and the search moves on to the next pattern.
+DATE_PATTERNS: list[tuple[str, str, str]] = [
+    (rf"({_YMD}){WS}*~{WS}*\d{{4}}{_SEP}\d{{1,2}}{_SEP}\d{{1,2}}", "separators", "yyyy-M-d"),  # range: its start
+    (rf"({_YMD})", "separators", "yyyy-M-d"),  # yyyy-M-d
+    (r"(?<!\d)(\d{8})(?!\d)", "as_is", "yyyyMMdd"),  # exactly 8 digits
+    (r"(?<!\d)(\d{8})\d{4}(?!\d)", "as_is", "yyyyMMdd"),  # exactly 12 digits, time ignored
+    (rf"(\d{{2}}{_SEP}\d{{1,2}}{_SEP}\d{{1,2}})", "century", "yyyy-M-d"),  # yy-M-d, year 2000 + yy
+    (rf"(\d{{4}}년{WS}*\d{{1,2}}월{WS}*\d{{1,2}})일", "digit_runs", "yyyy-M-d"),  # yyyy년 M월 d일
 ]
 
 
-def _pattern_date(text: Column, pattern: str, year_offset: int, digits_only: bool) -> Column:
-    found = F.regexp_extract(text, pattern, 0)
-    if digits_only:
-        parts = [F.substring(found, 1, 4), F.substring(found, 5, 2), F.substring(found, 7, 2)]
-    else:
-        runs = F.split(found, "[^0-9]+", -1)
-        parts = [F.get(runs, 0), F.get(runs, 1), F.get(runs, 2)]
-    year, month, day = [p.try_cast("int") for p in parts]
-    year = year + F.lit(year_offset)
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when((found != "") & year.between(1, 9999), F.try_to_date(iso, "yyyy-MM-dd"))
+def _pattern_date(text: Column, pattern: str, rewrite: str, fmt: str) -> Column:
+    found = F.regexp_extract(text, pattern, 1)
+    if rewrite == "separators":
+        found = F.translate(found, "./", "--")
+    elif rewrite == "century":
+        found = F.concat(F.lit("20"), F.translate(found, "./", "--"))
+    elif rewrite == "digit_runs":
+        found = F.regexp_replace(found, "[^0-9]+", "-")
+    parsed = F.try_to_date(found, fmt)
+    return F.when(F.year(parsed) >= 1, parsed)
 
 
 def normalize_date(c: Column) -> Column:
     """The first valid date found by the six patterns, else null."""
     text = non_empty(c)
-    return F.coalesce(*[_pattern_date(text, p, off, digits) for p, off, digits in DATE_PATTERNS])
+    return F.coalesce(*[_pattern_date(text, p, rw, fmt) for p, rw, fmt in DATE_PATTERNS])
 
 
 def split_period(c: Column) -> tuple[Column, Column]:

@@ -388,6 +388,24 @@ MAPPINGS: dict[str, Callable[[], tuple[dict[str, Column], Column]]] = {
 }
 
 
+_BUILT: dict[tuple[str, str], tuple[list[Column], Column]] = {}
+
+
+def mapping_columns(items: DataFrame, feed: str) -> tuple[list[Column], Column]:
+    """The feed's typed notice columns and reasons, built once per application.
+
+    Expression trees are built on the driver; reusing them keeps repeated jobs in one
+    session from paying for their construction again.
+    """
+    key = (feed, items.sparkSession.sparkContext.applicationId)
+    if key not in _BUILT:
+        cols, reasons = MAPPINGS[feed]()
+        cols = {"source": F.lit(FEED_SOURCE[feed]), **cols}
+        typed = [cols[name].cast(NOTICE_SCHEMA[name].dataType).alias(name) for name in NOTICE_COLUMNS]
+        _BUILT[key] = (typed, reasons.alias("reasons"))
+    return _BUILT[key]
+
+
 def map_items(items: DataFrame, feed: str, carry: list[str] | None = None) -> DataFrame:
     """Map one feed's items to notices, keeping every row and a ``reasons`` column.
 
@@ -395,11 +413,9 @@ def map_items(items: DataFrame, feed: str, carry: list[str] | None = None) -> Da
     ``reasons`` (amount fields that failed conversion, sorted). Rows with reasons belong in
     ``rejects``.
     """
-    cols, reasons = MAPPINGS[feed]()
-    cols = {"source": F.lit(FEED_SOURCE[feed]), **cols}
-    typed = [cols[name].cast(NOTICE_SCHEMA[name].dataType).alias(name) for name in NOTICE_COLUMNS]
+    typed, reasons = mapping_columns(items, feed)
     keep = [c for c in ITEM_KEY if c in items.columns] + (carry or [])
-    return items.select(*keep, *typed, reasons.alias("reasons"))
+    return items.select(*keep, *typed, reasons)
 
 
 def feed_notices(items: DataFrame, feed: str) -> DataFrame:

@@ -58,23 +58,25 @@ class FeedRuns:
     summary: DataFrame  # one row per run of the feed
 
 
-def run_pages(raw_pages: DataFrame, runs: DataFrame, feed: str) -> DataFrame:
-    """Latest-copy parsed pages of the feed's runs, with the run's settings and page cap.
+def run_pages(raw_pages: DataFrame, runs: DataFrame, feeds: list[str]) -> DataFrame:
+    """Latest-copy parsed pages of the feeds' runs, with each run's settings and page cap.
 
     Pages of runs not in ``runs`` are dropped; so are procurement pages whose bid type the
-    run did not ask for, and every page of a run naming an unknown bid type.
+    run did not ask for, and every page of a run naming an unknown bid type. All feeds are
+    parsed and deduplicated in one pass, so a job over several feeds shuffles once.
     """
-    pages = api_pages(raw_pages, [feed])
-    r = runs.filter(F.col("feed") == feed).select("run_id", *RUN_COLUMNS)
-    pages = pages.join(r, "run_id", "inner")
-    if feed in PROCUREMENT_FEEDS:
-        pages = pages.filter(bid_type_kept(F.col("bid_types"), F.col("bid_type")))
-        cap = F.lit(None).cast("int")
-    else:
-        cap = F.coalesce(F.col("max_pages"), F.lit(DEFAULT_API_PAGE_CAP))
+    pages = api_pages(raw_pages, feeds)
+    r = runs.filter(F.col("feed").isin(*feeds)).select("run_id", F.col("feed").alias("_run_feed"), *RUN_COLUMNS)
+    pages = pages.join(r, "run_id", "inner").filter(F.col("feed") == F.col("_run_feed")).drop("_run_feed")
+    procurement = F.col("feed").isin(*PROCUREMENT_FEEDS)
+    if any(f in PROCUREMENT_FEEDS for f in feeds):
+        pages = pages.filter(~procurement | bid_type_kept(F.col("bid_types"), F.col("bid_type")))
+    cap = F.when(procurement, F.lit(None).cast("int")).otherwise(
+        F.coalesce(F.col("max_pages"), F.lit(DEFAULT_API_PAGE_CAP))
+    )
     pages = pages.withColumn("cap", cap)
-    if feed == "program":
-        pages = pages.withColumn("stale", stale_page())
+    if "program" in feeds:
+        pages = pages.withColumn("stale", F.when(F.col("feed") == "program", stale_page()))
     return pages.withColumn("type_pos", bid_type_position(F.col("bid_types"), F.col("bid_type")))
 
 
@@ -114,13 +116,28 @@ def feed_filter(feed: str) -> Column | None:
     return None
 
 
-def rejects_of(mapped: DataFrame, feed: str) -> DataFrame:
+def map_feeds(items: DataFrame, feeds: list[str], carry: list[str]) -> DataFrame:
+    """Filter and map each feed's items with its own rules, then stack them."""
+    parts = []
+    for feed in feeds:
+        part = items.filter(F.col("feed") == feed)
+        keep = feed_filter(feed)
+        if keep is not None:
+            part = part.filter(keep)
+        parts.append(map_items(part, feed, carry=carry))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def rejects_of(mapped: DataFrame) -> DataFrame:
     """Rows set aside by value conversion, in the shape of the ``rejects`` table."""
     bad = mapped.filter(F.size("reasons") > 0)
     payload = F.to_json(F.map_from_entries(F.array_sort(F.map_entries(F.col("fields")))))
     return bad.select(
         "run_id",
-        F.lit(feed).alias("feed"),
+        "feed",
         "bid_type",
         "window_start",
         "page_no",
@@ -131,20 +148,23 @@ def rejects_of(mapped: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def collect_feed(raw_pages: DataFrame, runs: DataFrame, feed: str) -> FeedRuns:
-    """The whole run job of one API feed."""
-    pages = run_pages(raw_pages, runs, feed)
+def collect_feeds(raw_pages: DataFrame, runs: DataFrame, feeds: list[str]) -> FeedRuns:
+    """The run job of one or more API feeds, sharing one parse and one dedup shuffle."""
+    pages = run_pages(raw_pages, runs, feeds)
     limits = chain_limits(page_status(pages))
     kept = kept_pages(pages, limits)
     items = items_of(kept)
-    keep = feed_filter(feed)
-    if keep is not None:
-        items = items.filter(keep)
-    mapped = map_items(items, feed, carry=["type_pos", "fields"])
+    mapped = map_feeds(items, feeds, carry=["feed", "type_pos", "fields"])
     good = mapped.filter(F.size("reasons") == 0).drop("reasons")
     notices = dedup_first(good)
-    summary = run_summary(runs.filter(F.col("feed") == feed), pages, limits, kept, good, notices, feed)
-    return FeedRuns(pages, limits, mapped, notices, rejects_of(mapped, feed), summary)
+    feed_runs = runs.filter(F.col("feed").isin(*feeds))
+    summary = run_summary(feed_runs, pages, limits, kept, good, notices)
+    return FeedRuns(pages, limits, mapped, notices, rejects_of(mapped), summary)
+
+
+def collect_feed(raw_pages: DataFrame, runs: DataFrame, feed: str) -> FeedRuns:
+    """The whole run job of one API feed."""
+    return collect_feeds(raw_pages, runs, [feed])
 
 
 def run_summary(
@@ -154,7 +174,6 @@ def run_summary(
     kept: DataFrame,
     fetched: DataFrame,
     notices: DataFrame,
-    feed: str,
 ) -> DataFrame:
     """One row per run: items fetched after filters and conversion, notices after dedup,
     pages kept by the chain rules, sorted chain-ending errors and the partial flag.
@@ -183,7 +202,7 @@ def run_summary(
     )
     fetched_counts = fetched.groupBy("run_id").agg(F.count(F.lit(1)).alias("total_fetched"))
     kept_counts = notices.groupBy("run_id").agg(F.count(F.lit(1)).alias("total_after_dedup"))
-    out = feed_runs.select("run_id")
+    out = feed_runs.select("run_id", "feed")
     for part in (times, page_counts, errors, fetched_counts, kept_counts):
         out = out.join(part, "run_id", "left")
     duration = F.greatest(
@@ -193,7 +212,7 @@ def run_summary(
     errs = F.coalesce(F.col("errors"), F.array().cast("array<string>"))
     return out.select(
         "run_id",
-        F.lit(FEED_SOURCE.get(feed, feed)).alias("source"),
+        _source_of(F.col("feed")).alias("source"),
         "collected_at",
         F.coalesce(duration, F.lit(0.0)).alias("duration_seconds"),
         F.coalesce("total_fetched", F.lit(0)).cast("long").alias("total_fetched"),
@@ -207,3 +226,10 @@ def run_summary(
 def notice_table(collected: FeedRuns) -> DataFrame:
     """The run's notices in the published shape: ``run_id`` then the notice record."""
     return collected.notices.select("run_id", *NOTICE_COLUMNS)
+
+
+def _source_of(feed: Column) -> Column:
+    expr = None
+    for f, src in FEED_SOURCE.items():
+        expr = F.when(feed == f, F.lit(src)) if expr is None else expr.when(feed == f, F.lit(src))
+    return expr.otherwise(feed)

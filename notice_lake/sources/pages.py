@@ -181,12 +181,16 @@ def with_outcome(pages: DataFrame) -> DataFrame:
     )
 
 
-def api_pages(raw_pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
+def api_pages(raw_pages: DataFrame, feeds: list[str] | None = None, answered_only: bool = False) -> DataFrame:
     """Latest copy of every landed API page, parsed, with its outcome.
 
-    ``feeds`` narrows the scan; the filter reaches the Parquet reader.
+    ``feeds`` narrows the scan; the filter reaches the Parquet reader. With
+    ``answered_only`` only responses with status 200 and a body are considered, so the
+    latest *answered* copy of a page is used.
     """
     feeds = feeds or (XML_FEEDS + JSON_FEEDS)
+    if answered_only:
+        raw_pages = raw_pages.filter((F.col("http_status") == 200) & F.col("body").isNotNull())
     xml = [f for f in feeds if f in XML_FEEDS]
     js = [f for f in feeds if f in JSON_FEEDS]
     parts = []
