@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
+
 _BR = re.compile(r"<br\s*/?>", re.IGNORECASE)
 _BLOCK = re.compile(r"</?(p|div|li|tr|br)\s*/?>", re.IGNORECASE)
 _TAG = re.compile(r"<[^>]+>")
@@ -61,9 +63,11 @@ _plain_udf = F.pandas_udf(_vector(plain_text), T.StringType())
 
 def tidy(c: Column) -> Column:
     """Column form of :func:`tidy_text`; null gives ``""``."""
+    ship_package()
     return _tidy_udf(c)
 
 
 def plain(c: Column) -> Column:
     """Column form of :func:`plain_text`; null or empty gives ``""``."""
+    ship_package()
     return _plain_udf(c)

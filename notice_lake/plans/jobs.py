@@ -664,3 +664,93 @@ def link_lifecycle_job(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.enrich import lifecycle_links
 
     return lifecycle_links(api_collection(spark, folder, PROCUREMENT_FEEDS).notices)
+
+
+# --------------------------------------------------------------------------- boards
+
+
+def _sites(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sites")
+
+
+def decode_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed board pages transcoded to text by the site's or the response's charset."""
+    from ..operators.boards import decode_pages
+
+    sites = _sites(spark, folder)
+    return decode_pages(_raw(spark, folder), sites).select("run_id", "source_key", "page_no", "charset", "text")
+
+
+def _board_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.boards import board_rows, decode_pages, valid_sites
+
+    sites = valid_sites(_sites(spark, folder))
+    return board_rows(decode_pages(_raw(spark, folder), sites), sites)
+
+
+def board_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Title, date text and raw link of every list row of landed board pages."""
+    return _board_rows(spark, folder)
+
+
+def resolve_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Board list links rewritten by each site's pattern and made absolute."""
+    from ..operators.boards import resolve_links, valid_sites
+
+    sites = valid_sites(_sites(spark, folder))
+    return resolve_links(_board_rows(spark, folder), sites).select(
+        "run_id", "source_key", "page_no", "row_pos", "raw_link", "link", "link_ok"
+    )
+
+
+def fingerprint_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Board fingerprint keys of the current notice table's titles and URLs."""
+    from ..operators.boards import fingerprint_keys
+
+    return fingerprint_keys(read_table(spark, folder, "notice_snapshot"), "snapshot")
+
+
+def board_collection(spark: SparkSession, folder: str):
+    from .boards import collect_boards
+
+    return collect_boards(_raw(spark, folder), _runs(spark, folder), _sites(spark, folder))
+
+
+def board_notices_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Surviving board rows of every run as notices (before chain cutting and dedup)."""
+    from ..operators.boards import board_notices, resolve_links, row_flags, valid_sites
+
+    sites = valid_sites(_sites(spark, folder))
+    rows = resolve_links(_board_rows(spark, folder), sites)
+    return board_notices(row_flags(rows, _runs(spark, folder), sites))
+
+
+def stable_keys_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Board rows keyed by the id in their link, else by the title-and-link fingerprint."""
+    from ..operators.boards import resolve_links, stable_keys, valid_sites
+
+    sites = valid_sites(_sites(spark, folder))
+    rows = resolve_links(_board_rows(spark, folder), sites).filter("link_ok")
+    return stable_keys(rows).select("run_id", "source_key", "page_no", "row_pos", "title", "link", "link_id", "bid_no")
+
+
+def cut_board_chains_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed page of a board run: surviving rows, whether it counts and whether it
+    ended the chain."""
+    return board_collection(spark, folder).chains.select(
+        "run_id", "source_key", "page_no", "outcome", "surviving", "counted", "ends_chain", "fail_at", "fail_message"
+    )
+
+
+def board_page_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests each board run should have made, with method, URL and form, marked landed."""
+    from ..operators.boards import board_page_coverage
+
+    return board_page_coverage(_runs(spark, folder), _sites(spark, folder), _raw(spark, folder))
+
+
+def collect_boards_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated notices of every board run of a valid site."""
+    from .boards import board_notice_table
+
+    return board_notice_table(board_collection(spark, folder))

@@ -18,6 +18,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -31,13 +32,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
-def ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable in Python workers, whatever their working directory.
 
     Python stages (page parsing, markup cleanup, board extraction) run functions of this
     package inside tasks; the package is zipped once per application and added with
-    ``addPyFile`` so executors on other machines can import it.
+    ``addPyFile`` so executors on other machines can import it. Without a session the
+    active one is used; with none active, nothing is shipped yet.
     """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
