@@ -418,6 +418,30 @@ def map_items(items: DataFrame, feed: str, carry: list[str] | None = None) -> Da
     return items.select(*keep, *typed, reasons)
 
 
+def map_all(items: DataFrame, feeds: list[str], carry: list[str] | None = None) -> DataFrame:
+    """Map items of several feeds in one projection: every notice column is a ``CASE``
+    over the row's feed, so the plan stays one narrow stage instead of a union of one
+    branch per feed."""
+    if len(feeds) == 1:
+        return map_items(items, feeds[0], carry)
+    feed = F.col("feed")
+    per_feed = {f: mapping_columns(items, f) for f in feeds}
+    typed = []
+    for pos, name in enumerate(NOTICE_COLUMNS):
+        expr = None
+        for f in feeds:
+            c = per_feed[f][0][pos]
+            expr = F.when(feed == f, c) if expr is None else expr.when(feed == f, c)
+        typed.append(expr.alias(name))
+    reasons = None
+    for f in feeds:
+        r = per_feed[f][1]
+        reasons = F.when(feed == f, r) if reasons is None else reasons.when(feed == f, r)
+    reasons = F.coalesce(reasons, F.array().cast("array<string>")).alias("reasons")
+    keep = [c for c in ITEM_KEY if c in items.columns] + [c for c in (carry or []) if c not in ITEM_KEY]
+    return items.select(*keep, *typed, reasons)
+
+
 def feed_notices(items: DataFrame, feed: str) -> DataFrame:
     """The mapping of every convertible item (rows with failing amounts left out)."""
     mapped = map_items(items, feed)

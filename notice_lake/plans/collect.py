@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators.chains import chain_limits, kept_pages
 from ..operators.dedup import dedup_first
-from ..operators.feeds import map_items
+from ..operators.feeds import map_all
 from ..operators.filters import (
     bid_type_kept,
     bid_type_position,
@@ -116,19 +116,23 @@ def feed_filter(feed: str) -> Column | None:
     return None
 
 
-def map_feeds(items: DataFrame, feeds: list[str], carry: list[str]) -> DataFrame:
-    """Filter and map each feed's items with its own rules, then stack them."""
-    parts = []
+def feeds_filter(feeds: list[str]) -> Column | None:
+    """Every feed's row filters as one predicate, chosen by the row's feed."""
+    expr = None
     for feed in feeds:
-        part = items.filter(F.col("feed") == feed)
         keep = feed_filter(feed)
-        if keep is not None:
-            part = part.filter(keep)
-        parts.append(map_items(part, feed, carry=carry))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if keep is None:
+            continue
+        expr = F.when(F.col("feed") == feed, keep) if expr is None else expr.when(F.col("feed") == feed, keep)
+    return None if expr is None else F.coalesce(expr.otherwise(F.lit(True)), F.lit(False))
+
+
+def map_feeds(items: DataFrame, feeds: list[str], carry: list[str]) -> DataFrame:
+    """Filter and map the items of all feeds with each feed's own rules, in one pass."""
+    keep = feeds_filter(feeds)
+    if keep is not None:
+        items = items.filter(keep)
+    return map_all(items, feeds, carry=carry)
 
 
 def rejects_of(mapped: DataFrame) -> DataFrame:

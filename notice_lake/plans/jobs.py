@@ -754,3 +754,40 @@ def collect_boards_job(spark: SparkSession, folder: str) -> DataFrame:
     from .boards import board_notice_table
 
     return board_notice_table(board_collection(spark, folder))
+
+
+# --------------------------------------------------------------------------- pipelines
+
+
+def build_notices_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The notices table of the whole batch job over all nine feeds."""
+    from .pipeline import build_notices
+
+    return build_notices(_raw(spark, folder), _runs(spark, folder), _sites(spark, folder)).notices
+
+
+def stream_notices_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the incremental job over ``raw_pages`` read as a stream until every landed file
+    is processed, then read back the notices it wrote.
+
+    Output and checkpoint go to a fresh folder under the session's checkpoint directory.
+    """
+    import os
+    import uuid
+
+    from ..session import checkpoint_dir
+    from .pipeline import stream_notices
+
+    base = os.path.join(checkpoint_dir(spark), f"stream-notices-{uuid.uuid4().hex}")
+    query = stream_notices(
+        spark,
+        folder,
+        _runs(spark, folder),
+        _sites(spark, folder),
+        os.path.join(base, "out"),
+        os.path.join(base, "checkpoint"),
+        file_glob="raw_pages*.parquet",
+    )
+    query.awaitTermination()
+    notices = spark.read.parquet(os.path.join(base, "out", "notices"))
+    return notices.select("run_id", "feed", *NOTICE_COLUMNS)

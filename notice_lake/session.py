@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -77,3 +78,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="notice_lake-checkpoint-")
     sc.setCheckpointDir(folder)
     return folder
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder under the checkpoint directory
+    and return the table read back.
+
+    Used where one expensive intermediate (parsed pages) feeds many branches of a plan:
+    it is computed once, its lineage is cut (lost executors recompute nothing upstream),
+    and later branches read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

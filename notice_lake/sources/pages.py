@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import JSON_FEEDS, PAGE_KEY, PROCUREMENT_FEEDS, XML_FEEDS
-from ..session import ship_package
+from ..session import materialize, ship_package
 from .xml_parse import parse_xml_batches
 
 ITEM = T.StructType(
@@ -199,7 +199,7 @@ def api_pages(raw_pages: DataFrame, feeds: list[str] | None = None, answered_onl
     if js:
         parts.append(parse_json_pages(raw_pages.filter(F.col("feed").isin(*js))))
     pages = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return with_outcome(latest_copies(pages))
+    return materialize(with_outcome(latest_copies(pages)), "parsed-pages")
 
 
 def page_items(pages: DataFrame) -> DataFrame:
