@@ -16,6 +16,9 @@ WS = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
 
+# The same characters as text, for engines that take a character list.
+PY_WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (null stays null)."""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import label_status, normalize_date
+from ..functions.strings import PY_WHITESPACE, strip
 from ..functions.web import decode_text, resolved
 from ..session import ship_package
 from ..sources.html_rows import ROW_TYPE, extract_batches
@@ -115,13 +116,10 @@ def resolve_links(rows: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-_WS = r"^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{3000}]+|[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{3000}]+$"
-
-
 def fingerprint(title: Column, link: Column) -> Column:
     """First 10 hex digits of the MD5 of stripped title followed by stripped link."""
     def stripped(c: Column) -> Column:
-        return F.regexp_replace(F.coalesce(c, F.lit("")), _WS, "")
+        return strip(F.coalesce(c, F.lit("")))
 
     return F.substring(F.md5(F.encode(F.concat(stripped(title), stripped(link)), "UTF-8")), 1, 10)
 
@@ -131,6 +129,16 @@ def fingerprint_key(source_key: Column, title: Column, link: Column) -> Column:
     return F.concat(F.lit("SCR-"), source_key, F.lit("-"), fingerprint(title, link))
 
 
+# Reference SQL (DuckDB) of fingerprint_keys over the current notice table: the same keys
+# computed from the base table, for tests.
+FINGERPRINT_KEYS_SQL = f"""
+SELECT source,
+       'SCR-snapshot-' || substr(md5(trim(title, '{PY_WHITESPACE}') || trim(url, '{PY_WHITESPACE}')), 1, 10) AS bid_no,
+       substr(md5(trim(title, '{PY_WHITESPACE}') || trim(url, '{PY_WHITESPACE}')), 1, 10) AS fingerprint
+FROM notice_snapshot
+"""
+
+
 def fingerprint_keys(notices: DataFrame, source_key: str) -> DataFrame:
     """Fingerprint keys of notice-shaped rows (title and url), as a board of the given key
     would assign them."""

@@ -99,6 +99,23 @@ def kept_pages(pages: DataFrame, limits: DataFrame) -> DataFrame:
     return joined.filter(F.col("stop_before").isNull() | (F.col("page_no") < F.col("stop_before")))
 
 
+# Reference SQL (DuckDB) of cap_pages over the base tables, for tests.
+CAP_PAGES_SQL = """
+WITH c AS (
+  SELECT p.run_id, p.feed, p.bid_type, p.window_start, p.page_no, p.fetched_at,
+         CAST(CASE
+           WHEN p.feed IN ('tender', 'award', 'contract', 'prespec') THEN NULL
+           WHEN p.feed = 'board' THEN coalesce(r.max_pages, s.max_pages, 3)
+           ELSE coalesce(r.max_pages, 50)
+         END AS INTEGER) AS cap
+  FROM raw_pages p
+  JOIN runs r ON r.run_id = p.run_id
+  LEFT JOIN sites s ON s.source_key = p.source_key
+)
+SELECT * FROM c WHERE cap IS NULL OR page_no <= cap
+"""
+
+
 def page_caps(pages: DataFrame, runs: DataFrame, sites: DataFrame | None = None) -> DataFrame:
     """Add ``cap``: none for procurement feeds; the run's ``max_pages`` else 50 for the
     other API feeds; the run's, else the site's, else 3 for boards."""

@@ -107,6 +107,19 @@ def is_complete_subsidy() -> Column:
     return non_empty(_field("서비스ID")).isNotNull() & non_empty(_field("서비스명")).isNotNull()
 
 
+# Reference SQL (DuckDB) of bid_types_only over the base tables, for tests.
+BID_TYPES_ONLY_SQL = """
+WITH r AS (
+  SELECT run_id, coalesce(bid_types, ['용역', '물품', '공사']) AS types FROM runs
+)
+SELECT p.run_id, p.bid_type, p.window_start, p.page_no, p.fetched_at
+FROM raw_pages p JOIN r ON r.run_id = p.run_id
+WHERE p.feed IN ('tender', 'award', 'contract', 'prespec')
+  AND list_contains(r.types, p.bid_type)
+  AND len(list_filter(r.types, lambda t: t IS NULL OR t NOT IN ('용역', '물품', '공사'))) = 0
+"""
+
+
 def run_bid_types(bid_types: Column) -> Column:
     """The run's bid types, all three when not given."""
     return F.coalesce(bid_types, F.array(*[F.lit(t) for t in BID_TYPES]))

@@ -18,7 +18,7 @@ from ..functions.dates import label_status, normalize_date, split_period
 from ..functions.markup import plain, tidy
 from ..operators.chains import chain_limits, kept_pages
 from ..operators.dedup import arrival_order, dedup_first
-from ..operators.feeds import MAPPINGS, map_items, startup_apply_method, tender_columns, v
+from ..operators.feeds import map_all, map_items, tender_columns, v
 from ..operators.filters import (
     bid_type_kept,
     bid_type_position,
@@ -225,26 +225,16 @@ def open_tenders_by_org_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_first_job(spark: SparkSession, folder: str) -> DataFrame:
     """First-seen row per (run, source, key) over all mapped API items, in arrival order."""
-    runs = _runs(spark, folder)
-    run_types = runs.select("run_id", "bid_types")
-    parts = []
-    for feed in API_FEEDS:
-        items = unpacked_items(spark, folder, [feed]).join(
-            runs.select("run_id", "as_of", "days", "only_ongoing", "only_business"), "run_id", "left"
-        )
-        items = items.join(run_types, "run_id", "left").withColumn(
-            "type_pos", bid_type_position(F.col("bid_types"), F.col("bid_type"))
-        )
-        mapped = map_items(items, feed, carry=["type_pos"]).filter(F.size("reasons") == 0)
-        parts.append(
-            mapped.select(
-                "run_id", "source", "bid_no", "bid_type", "window_start", "page_no", "item_pos", "title",
-                "organization", "budget", "status", "type_pos",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+    runs = _runs(spark, folder).select(
+        "run_id", "as_of", "days", "bid_types", "only_ongoing", "only_business"
+    )
+    items = unpacked_items(spark, folder, API_FEEDS).join(runs, "run_id", "left")
+    items = items.withColumn("type_pos", bid_type_position(F.col("bid_types"), F.col("bid_type")))
+    mapped = map_all(items, API_FEEDS, carry=["type_pos"]).filter(F.size("reasons") == 0)
+    out = mapped.select(
+        "run_id", "source", "bid_no", "bid_type", "window_start", "page_no", "item_pos", "title",
+        "organization", "budget", "status", "type_pos",
+    )
     return dedup_first(out).drop("type_pos")
 
 
@@ -260,22 +250,15 @@ def run_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Procurement items whose amounts do not convert, with reasons and the item as JSON."""
-    parts = []
-    for feed in PROCUREMENT_FEEDS:
-        items = unpacked_items(spark, folder, [feed]).withColumn("as_of", F.lit(None).cast("timestamp_ntz"))
-        mapped = map_items(items, feed, carry=["fields"])
-        bad = mapped.filter(F.size("reasons") > 0)
-        payload = F.to_json(F.map_from_entries(F.array_sort(F.map_entries(F.col("fields")))))
-        parts.append(
-            bad.select(
-                "run_id", F.lit(feed).alias("feed"), "bid_type", "window_start", "page_no", "item_pos",
-                F.lit("convert").alias("stage"), "reasons", payload.alias("payload"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    items = unpacked_items(spark, folder, PROCUREMENT_FEEDS).withColumn(
+        "as_of", F.lit(None).cast("timestamp_ntz")
+    )
+    bad = map_all(items, PROCUREMENT_FEEDS, carry=["feed", "fields"]).filter(F.size("reasons") > 0)
+    payload = F.to_json(F.map_from_entries(F.array_sort(F.map_entries(F.col("fields")))))
+    return bad.select(
+        "run_id", "feed", "bid_type", "window_start", "page_no", "item_pos",
+        F.lit("convert").alias("stage"), "reasons", payload.alias("payload"),
+    )
 
 
 # --------------------------------------------------------------------------- chains

@@ -27,10 +27,16 @@ def test_first_row_wins_and_is_idempotent(spark):
 
 
 def test_arrival_order_is_dense_per_run(spark):
+    import datetime as dt
+
+    w1, w2 = dt.date(2026, 4, 1), dt.date(2026, 4, 8)
+    # Arrival order: bid type position, then window, then page, then item.
+    chains = [(1, w1), (1, w2), (2, w1), (None, w1)]
     rows = [
-        ("r", "s", f"K{p}{i}", 1, None, p, i, "") for p in (1, 2, 3) for i in range(3)
+        ("r", "s", f"K{c}{p}{i}", t, w, p, i, "") for c, (t, w) in enumerate(chains) for p in (1, 2) for i in range(2)
     ] + [("q", "s", "Z", None, None, 1, 0, "")]
     df = spark.createDataFrame(rows, ROWS).repartition(3)
     got = {(r.run_id, r.bid_no): r.arrival for r in arrival_order(df).collect()}
-    assert [got[("r", f"K{p}{i}")] for p in (1, 2, 3) for i in range(3)] == list(range(1, 10))
+    order = [f"K{c}{p}{i}" for c in range(len(chains)) for p in (1, 2) for i in range(2)]
+    assert [got[("r", k)] for k in order] == list(range(1, 17))
     assert got[("q", "Z")] == 1
