@@ -99,6 +99,43 @@ def board_rows(decoded: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def json_board_rows(decoded: DataFrame, specs: DataFrame) -> DataFrame:
+    """Rows of boards that answer with JSON lists, in the shape of :func:`board_rows`.
+
+    ``specs`` has one row per such site: ``source_key``, ``list_path`` (a JSON path to the
+    array of rows, such as ``$.data.list``), and the keys of the title, posting date and
+    link inside each row. Everything runs on the JVM: the body is parsed once as a
+    variant, the per-site path selects the array, and each element's values are read as
+    text. A body that is not JSON, or has no array at the path, gives no rows; rows with
+    an empty title are left out, as in HTML lists.
+    """
+    cfg = specs.select("source_key", "list_path", "title_key", "date_key", "link_key")
+    pages = decoded.select("run_id", "source_key", "page_no", "text").join(cfg, "source_key", "inner")
+    parsed = pages.withColumn(
+        "_items", F.try_variant_get(F.try_parse_json("text"), F.col("list_path"), "array<variant>")
+    )
+    rows = parsed.select(
+        "run_id", "source_key", "page_no", "title_key", "date_key", "link_key",
+        F.posexplode("_items").alias("row_pos", "_it"),
+    )
+
+    def value(key: str) -> Column:
+        path = F.concat(F.lit('$["'), F.replace(F.col(key), F.lit('"'), F.lit('\\"')), F.lit('"]'))
+        return F.try_variant_get(F.col("_it"), path, "string")
+
+    title = strip(F.coalesce(value("title_key"), F.lit("")))
+    out = rows.select(
+        "run_id",
+        "source_key",
+        "page_no",
+        F.col("row_pos").cast("int").alias("row_pos"),
+        title.alias("title"),
+        strip(F.coalesce(value("date_key"), F.lit(""))).alias("date_text"),
+        F.coalesce(value("link_key"), F.lit("")).alias("raw_link"),
+    )
+    return out.filter(F.col("title") != "")
+
+
 def _row_struct() -> T.StructType:
     names = [ROW_TYPE.field(i).name for i in range(ROW_TYPE.num_fields)]
     types = {"row_pos": T.IntegerType()}

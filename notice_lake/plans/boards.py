@@ -16,6 +16,7 @@ from ..operators.boards import (
     board_rows,
     cut_board_chains,
     decode_pages,
+    json_board_rows,
     resolve_links,
     row_flags,
     valid_sites,
@@ -35,18 +36,29 @@ class BoardRuns:
     summary: DataFrame  # one row per board run
 
 
-def collect_boards(raw_pages: DataFrame, runs: DataFrame, sites: DataFrame) -> BoardRuns:
+def collect_boards(
+    raw_pages: DataFrame, runs: DataFrame, sites: DataFrame, json_specs: DataFrame | None = None
+) -> BoardRuns:
     """The board job over all sites and runs at once.
 
     Pages of sites that fail validation, or of runs not in ``runs``, give nothing; the
-    remaining sites run as usual.
+    remaining sites run as usual. Sites named in ``json_specs`` answer with JSON lists
+    (see :func:`notice_lake.operators.boards.json_board_rows`); the rest with HTML.
     """
     good_sites = valid_sites(sites)
     board_runs = runs.filter(F.col("feed") == BOARD)
     run_keys = board_runs.select("run_id", F.col("source_key").alias("_run_key"))
     landed = raw_pages.filter(F.col("feed") == BOARD).join(run_keys, "run_id", "inner")
     landed = landed.filter(F.col("source_key") == F.col("_run_key")).drop("_run_key")
-    rows = resolve_links(board_rows(decode_pages(landed, good_sites), good_sites), good_sites)
+    decoded = decode_pages(landed, good_sites)
+    if json_specs is None:
+        extracted = board_rows(decoded, good_sites)
+    else:
+        json_keys = json_specs.select("source_key")
+        html_sites = good_sites.join(json_keys, "source_key", "left_anti")
+        json_rows = json_board_rows(decoded.join(good_sites.select("source_key"), "source_key", "left_semi"), json_specs)
+        extracted = board_rows(decoded, html_sites).unionByName(json_rows)
+    rows = resolve_links(extracted, good_sites)
     flagged = row_flags(rows, board_runs, good_sites)
     chains = cut_board_chains(board_page_status(board_pages(landed), board_runs, good_sites), flagged)
     counted = chains.filter("counted").select("run_id", "page_no")

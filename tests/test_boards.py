@@ -114,3 +114,28 @@ def test_board_page_coverage(spark):
     assert got[("g", 2)].landed and not got[("g", 1)].landed
     assert got[("p", 2)].method == "POST" and got[("p", 2)].form == {"bbsId": "B1", "pageIndex": "2"}
     assert got[("p", 2)].json is True
+
+
+def test_json_board_rows(spark):
+    from notice_lake.operators.boards import json_board_rows
+
+    # Made-up JSON list responses of two boards with different layouts.
+    pages = spark.createDataFrame(
+        [
+            ("r1", "json_a", 1, '{"data": {"list": [{"subject": " 가 공고 ", "regDate": "2026-05-09", "url": "/v?id=1"},'
+                                '{"subject": "", "regDate": "2026-05-09"}, {"subject": "나", "regDate": 20260508}]}}'),
+            ("r2", "json_b", 1, '{"rows": [{"제목": "다", "날짜": null, "링크": "https://b.example/3"}]}'),
+            ("r3", "json_a", 1, "<html>not json</html>"),
+        ],
+        "run_id string, source_key string, page_no int, text string",
+    )
+    specs = spark.createDataFrame(
+        [("json_a", "$.data.list", "subject", "regDate", "url"), ("json_b", "$.rows", "제목", "날짜", "링크")],
+        "source_key string, list_path string, title_key string, date_key string, link_key string",
+    )
+    got = sorted((r.run_id, r.row_pos, r.title, r.date_text, r.raw_link) for r in json_board_rows(pages, specs).collect())
+    assert got == [
+        ("r1", 0, "가 공고", "2026-05-09", "/v?id=1"),
+        ("r1", 2, "나", "20260508", ""),
+        ("r2", 0, "다", "", "https://b.example/3"),
+    ]
