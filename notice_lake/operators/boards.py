@@ -24,7 +24,8 @@ from ..functions.dates import label_status, normalize_date
 from ..functions.strings import PY_WHITESPACE, strip
 from ..functions.web import decode_text, resolved
 from ..session import ship_package
-from ..sources.html_rows import ROW_TYPE, extract_batches
+from ..functions.amounts import first_number
+from ..sources.html_rows import ROW_TYPE, detail_batches, extract_batches
 from .sites import validate_sites
 
 BOARD = "board"
@@ -369,3 +370,68 @@ def board_page_coverage(runs: DataFrame, sites: DataFrame, raw_pages: DataFrame)
         (~is_get & F.col("post_json")).alias("json"),
     )
     return out.join(landed, ["run_id", "page_no"], "left").withColumn("landed", F.coalesce("landed", F.lit(False)))
+
+
+DETAIL_SELECTORS = ["content_selector", "budget_selector", "deadline_selector", "file_selector"]
+
+
+def enrich_from_pages(notices: DataFrame, raw_pages: DataFrame, sites: DataFrame, detail_specs: DataFrame) -> DataFrame:
+    """Board notices completed from their landed detail pages.
+
+    A detail page is a landed board response whose ``request_url`` is the notice's link
+    (the copy fetched last, answered with status 200). ``detail_specs`` names, per site,
+    the selectors of the content, the budget, the deadline and the file links. Content
+    replaces an empty one; the budget is the first number of its text; the deadline
+    becomes ``end_date`` by the six date patterns; files become attachments with links
+    made absolute. A notice without a usable detail page keeps its list-row values.
+    """
+    ship_package(notices.sparkSession)
+    answered = raw_pages.filter(
+        (F.col("feed") == BOARD) & (F.col("http_status") == 200) & F.col("body").isNotNull()
+    )
+    latest = Window.partitionBy("source_key", "request_url").orderBy(F.col("fetched_at").desc(), F.col("elapsed_ms").desc())
+    details = answered.withColumn("_n", F.row_number().over(latest)).filter("_n = 1").drop("_n")
+    enc = sites.select("source_key", F.col("encoding").alias("_site_encoding"))
+    details = details.join(enc, "source_key", "left").withColumn(
+        "charset", page_charset(F.col("_site_encoding"), F.col("content_type"))
+    )
+    pages = details.select(
+        "source_key", F.col("request_url").alias("_url"), decode_text("body", "charset").alias("text")
+    ).join(detail_specs.select("source_key", *DETAIL_SELECTORS), "source_key", "inner").join(
+        sites.select("source_key", "link_base", "list_url"), "source_key", "left"
+    )
+    schema = T.StructType(
+        [pages.schema["source_key"], pages.schema["_url"]]
+        + [
+            T.StructField(
+                "detail",
+                T.StructType(
+                    [
+                        T.StructField("content", T.StringType()),
+                        T.StructField("budget_text", T.StringType()),
+                        T.StructField("deadline_text", T.StringType()),
+                        T.StructField("files", T.ArrayType(T.StructType(
+                            [T.StructField("name", T.StringType()), T.StructField("url", T.StringType())]
+                        ))),
+                    ]
+                ),
+            )
+        ]
+    )
+    parsed = pages.select("source_key", "_url", "text", *DETAIL_SELECTORS, "link_base", "list_url").mapInArrow(
+        detail_batches, schema
+    )
+    files = F.col("detail.files")
+    keyed = notices.join(
+        parsed, (notices["source_key"] == parsed["source_key"]) & (F.col("url") == F.col("_url")), "left"
+    ).drop(parsed["source_key"])
+    found = F.col("detail").isNotNull()
+    filled = {
+        "content": F.when(
+            found & (F.coalesce(F.col("content"), F.lit("")) == ""), F.coalesce(F.col("detail.content"), F.lit(""))
+        ).otherwise(F.col("content")),
+        "budget": F.coalesce(first_number(F.col("detail.budget_text")), F.col("budget")),
+        "end_date": F.coalesce(normalize_date(F.col("detail.deadline_text")), F.col("end_date")),
+        "attachments": F.when(found & (F.size(files) > 0), files).otherwise(F.col("attachments")),
+    }
+    return keyed.select(*[filled.get(c, F.col(c)).alias(c) for c in notices.columns])

@@ -139,3 +139,41 @@ def test_json_board_rows(spark):
         ("r1", 2, "나", "20260508", ""),
         ("r2", 0, "다", "", "https://b.example/3"),
     ]
+
+
+def test_enrich_from_detail_pages(spark):
+    from notice_lake.operators.boards import enrich_from_pages
+
+    # A made-up detail page of one notice; the other notice has none and keeps its values.
+    detail = (
+        '<div class="view"><div class="cont"><p>사업 개요</p><p>세부 내용</p></div>'
+        '<span class="budget">예산 1,500만원</span><span class="due">2026.06.30</span>'
+        '<ul class="files"><li><a href="/f/a.hwp">공고문.hwp</a></li><li><a href="">빈 링크</a></li></ul></div>'
+    )
+    pages = [
+        page("d1", "board", 1, detail, source_key="test_board", content_type="text/html"),
+        page("d0", "board", 1, "<p>old copy</p>", source_key="test_board", content_type="text/html", minute=-5),
+    ]
+    pages = [p[:6] + ("https://board.example/view.do?id=1",) + p[7:] for p in pages]
+    raw, _, sites = _tables(spark, pages, [], [site()])
+    notices = spark.createDataFrame(
+        [
+            ("r", "test_board", "가", "https://board.example/view.do?id=1", "", None, None, None),
+            ("r", "test_board", "나", "https://board.example/view.do?id=2", "", 7, None, None),
+        ],
+        "run_id string, source_key string, title string, url string, content string, budget long, "
+        "end_date date, attachments array<struct<name:string,url:string>>",
+    )
+    specs = spark.createDataFrame(
+        [("test_board", "div.cont", "span.budget", "span.due", "ul.files")],
+        "source_key string, content_selector string, budget_selector string, deadline_selector string, "
+        "file_selector string",
+    )
+    got = {r.title: r for r in enrich_from_pages(notices, raw, sites, specs).collect()}
+    first = got["가"]
+    assert first.content == "사업 개요\n세부 내용"
+    assert first.budget == 1500
+    assert first.end_date == dt.date(2026, 6, 30)
+    assert [(a.name, a.url) for a in first.attachments] == [("공고문.hwp", "https://board.example/f/a.hwp")]
+    second = got["나"]
+    assert (second.content, second.budget, second.end_date, second.attachments) == ("", 7, None, None)
