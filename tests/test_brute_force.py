@@ -187,3 +187,26 @@ def test_api_page_coverage_counts(spark, folder):
         assert feed != "board"
         if feed not in PROCUREMENT:
             assert r.page_no <= (runs[r.run_id]["max_pages"] or 50)
+
+
+def test_feed_health(spark, folder):
+    best = {}
+    for r in _pages(folder):
+        if r["page_no"] != 1:
+            continue
+        rank = (r["fetched_at"], r["elapsed_ms"], -1 if r["http_status"] is None else r["http_status"])
+        if r["source_key"] not in best or rank > best[r["source_key"]][0]:
+            best[r["source_key"]] = (rank, r)
+    want = {}
+    for key, (_, r) in best.items():
+        feed = r["feed"]
+        if feed == "board":
+            bad = r["http_status"] != 200
+        else:
+            outcome, _, _ = _outcome(r)
+            bad = outcome in ("transport_error", "http_error", "malformed", "api_error") or (
+                feed in ("program", "startup") and outcome == "empty"
+            )
+        want[key] = ("error" if bad else "ok", r["elapsed_ms"])
+    got = {r.source_key: (r.status, r.response_time_ms) for r in jobs.feed_health_job(spark, folder).collect()}
+    assert got == want
