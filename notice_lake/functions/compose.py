@@ -29,10 +29,16 @@ def attachment(name: Column, url: Column) -> Column:
     return F.struct(name.alias("name"), url.alias("url"))
 
 
-def gather(entries: list[Column]) -> Column:
-    """Keep the non-null attachment structs in order; null when none is left."""
-    kept = F.filter(F.array(*entries), lambda a: a.isNotNull())
-    return F.when(F.size(kept) > 0, kept).otherwise(F.lit(None).cast(ATTACHMENTS))
+def empty_to_null(c: Column) -> Column:
+    """Null for an empty array or map, else the value."""
+    return F.when(F.size(c) > 0, c)
+
+
+def gather(entries: list[Column], keep_empty: bool = False) -> Column:
+    """Keep the non-null attachment structs in order; null when none is left (an empty
+    array with ``keep_empty``, for callers that finish with :func:`empty_to_null`)."""
+    kept = F.array_compact(F.array(*entries))
+    return kept if keep_empty else empty_to_null(kept)
 
 
 def paired(name: Column, url: Column) -> Column:
@@ -42,7 +48,7 @@ def paired(name: Column, url: Column) -> Column:
     )
 
 
-def zip_files(names: Column, urls: Column) -> Column:
+def zip_files(names: Column, urls: Column, keep_empty: bool = False) -> Column:
     """Pair repeated name and URL values by position after dropping empty ones separately.
 
     Surplus URLs are named ``첨부파일{n}`` by their 1-based position; surplus names drop; no
@@ -56,14 +62,14 @@ def zip_files(names: Column, urls: Column) -> Column:
             F.coalesce(F.get(kept_names, i), F.concat(F.lit("첨부파일"), (i + 1).cast("string"))), u
         ),
     )
-    return F.when(F.size(kept_urls) > 0, pairs).otherwise(F.lit(None).cast(ATTACHMENTS))
+    return pairs if keep_empty else empty_to_null(pairs)
 
 
-def pack(entries: list[tuple[str, Column]]) -> Column:
+def pack(entries: list[tuple[str, Column]], keep_empty: bool = False) -> Column:
     """A map of the entries whose value is neither null nor ``""`` (``"0"`` stays); null
-    when no entry is left."""
+    when no entry is left (an empty map with ``keep_empty``)."""
     args: list[Column] = []
     for key, value in entries:
         args += [F.lit(key), value.cast("string")]
     packed = F.map_filter(F.create_map(*args), lambda k, v: v.isNotNull() & (v != ""))
-    return F.when(F.size(packed) > 0, packed).otherwise(F.lit(None).cast(EXTRA))
+    return packed if keep_empty else empty_to_null(packed)

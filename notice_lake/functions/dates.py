@@ -37,14 +37,16 @@ def _pattern_date(text: Column, pattern: str, rewrite: str, fmt: str) -> Column:
         found = F.concat(F.lit("20"), F.translate(found, "./", "--"))
     elif rewrite == "digit_runs":
         found = F.regexp_replace(found, "[^0-9]+", "-")
-    parsed = F.try_to_date(found, fmt)
-    return F.when(F.year(parsed) >= 1, parsed)
+    # Only a real match is parsed (a failed parse is costly), and year 0 is not a date.
+    usable = (found != "") & ~found.startswith("0000")
+    return F.when(usable, F.try_to_date(found, fmt))
 
 
 def normalize_date(c: Column) -> Column:
     """The first valid date found by the six patterns, else null."""
     text = non_empty(c)
-    return F.coalesce(*[_pattern_date(text, p, rw, fmt) for p, rw, fmt in DATE_PATTERNS])
+    parsed = F.coalesce(*[_pattern_date(text, p, rw, fmt) for p, rw, fmt in DATE_PATTERNS])
+    return F.when(text.rlike("[0-9]"), parsed)
 
 
 def split_period(c: Column) -> tuple[Column, Column]:

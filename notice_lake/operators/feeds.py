@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.amounts import amount_ok, first_number, won
-from ..functions.compose import attachment, fallback, gather, label, or_empty, pack, paired, zip_files
+from ..functions.compose import attachment, empty_to_null, fallback, gather, label, or_empty, pack, paired, zip_files
 from ..functions.dates import label_status, normalize_date, split_period
 from ..functions.markup import plain, tidy
 from ..functions.strings import first_non_empty
@@ -53,12 +53,52 @@ def _bid_type() -> Column:
     return or_empty(F.col("bid_type"))
 
 
-def _won_text(c: Column) -> Column:
-    return won(c).cast("string")
+# Date and amount fields the mappings read. Each is parsed once, in its own projection
+# before the mapping (see :func:`with_values`), so the mapping refers to plain columns:
+# the date patterns and amount checks are not repeated inside every expression that uses
+# them, and each generated projection stays small.
+DATE_TAGS = [
+    "bidNtceDt", "bidClseDt", "fnlSucsfDate", "rlOpengDt", "cntrctCnclsDate", "cntrctPrd", "rcptDt",
+    "opninRgstClseDt", "신청기한", "pbanc_rcpt_bgng_dt", "pbanc_rcpt_end_dt", "applicationStartDate",
+    "applicationEndDate",
+]
+AMOUNT_TAGS = ["presmptPrce", "asignBdgtAmt", "sucsfbidAmt", "thtmCntrctAmt", "totCntrctAmt"]
+
+
+def date_of(tag: str) -> Column:
+    """The field's date by the six date patterns (prepared by :func:`with_values`)."""
+    return F.col("_dates").getItem(DATE_TAGS.index(tag))
+
+
+def won_of(tag: str) -> Column:
+    """The field's amount in whole won (prepared by :func:`with_values`)."""
+    return F.col(f"_won_{tag}")
+
+
+def ok_of(tag: str) -> Column:
+    """Whether the field's amount text converts (prepared by :func:`with_values`)."""
+    return F.col(f"_ok_{tag}")
+
+
+def with_values(items: DataFrame) -> DataFrame:
+    """Items with every mapped date, amount and period parsed once into its own column."""
+    if "_period_start" in items.columns:
+        return items
+    start, end = split_period(v("reqstBeginEndDe"))
+    # One array pass over the item's date texts keeps the generated code small; a column
+    # per date field would repeat the six patterns thirteen times in one projection.
+    return items.select(
+        "*",
+        F.transform(F.array(*[v(t) for t in DATE_TAGS]), normalize_date).alias("_dates"),
+        *[won(v(t)).alias(f"_won_{t}") for t in AMOUNT_TAGS],
+        *[amount_ok(v(t)).alias(f"_ok_{t}") for t in AMOUNT_TAGS],
+        start.alias("_period_start"),
+        end.alias("_period_end"),
+    )
 
 
 def _reasons(checks: list[tuple[str, Column]]) -> Column:
-    flags = [F.when(~amount_ok(text), F.lit(name)) for name, text in checks]
+    flags = [F.when(~ok_of(name), F.lit(name)) for name, _ in checks]
     if not flags:
         return F.array().cast("array<string>")
     return F.array_sort(F.array_compact(F.array(*flags)))
@@ -78,9 +118,9 @@ def _tender_url(no: Column, ord_: Column) -> Column:
 
 def tender_columns() -> tuple[dict[str, Column], Column]:
     no, ord_, full = _tender_no()
-    start, end = normalize_date(v("bidNtceDt")), normalize_date(v("bidClseDt"))
+    start, end = date_of("bidNtceDt"), date_of("bidClseDt")
     url = fallback(v("bidNtceDtlUrl"), default=_tender_url(no, ord_))
-    budget = F.coalesce(won(v("asignBdgtAmt")), won(v("presmptPrce")))
+    budget = F.coalesce(won_of("asignBdgtAmt"), won_of("presmptPrce"))
     large = first_non_empty(v("pubPrcrmntLrgClsfcNm"), v("prdctClsfcNoNm"))
     medium = first_non_empty(v("pubPrcrmntMidClsfcNm"), v("mtrlClsfcNoNm"), v("dtlPrdctClsfcNoNm"))
     files = [paired(v(f"bidNtceFlNm{i}"), v(f"bidNtceFlUrl{i}")) for i in range(1, 11)]
@@ -94,8 +134,8 @@ def tender_columns() -> tuple[dict[str, Column], Column]:
     extra = pack(
         [
             ("bid_type", F.col("bid_type")),
-            ("est_price", _won_text(v("presmptPrce"))),
-            ("budget", _won_text(v("asignBdgtAmt"))),
+            ("est_price", won_of("presmptPrce").cast("string")),
+            ("budget", won_of("asignBdgtAmt").cast("string")),
             ("bid_method", v("bidMethdNm")),
             ("contract_method", v("cntrctMthdNm")),
             ("award_method", v("sucsfbidMthdNm")),
@@ -105,7 +145,8 @@ def tender_columns() -> tuple[dict[str, Column], Column]:
             ("price_eval_ratio", v("bidPrceEvlRt")),
             ("bid_qual", v("bidQlftcRgstDt")),
             ("open_date", v("opengDt")),
-        ]
+        ],
+        keep_empty=True,
     )
     cols = {
         "bid_no": F.concat(_bid_type(), F.lit("-"), full),
@@ -120,7 +161,7 @@ def tender_columns() -> tuple[dict[str, Column], Column]:
         "budget": budget,
         "region": v("dminsttNm"),
         "category": label(" > ", large, medium),
-        "attachments": gather(files + specs),
+        "attachments": gather(files + specs, keep_empty=True),
         "extra": extra,
     }
     return cols, _reasons([("asignBdgtAmt", v("asignBdgtAmt")), ("presmptPrce", v("presmptPrce"))])
@@ -138,23 +179,24 @@ def award_columns() -> tuple[dict[str, Column], Column]:
             ("winner_ceo", v("bidwinnrCeoNm")),
             ("winner_addr", v("bidwinnrAdrs")),
             ("winner_tel", v("bidwinnrTelNo")),
-            ("sucsf_amt", _won_text(v("sucsfbidAmt"))),
+            ("sucsf_amt", won_of("sucsfbidAmt").cast("string")),
             ("sucsf_rate", v("sucsfbidRate")),
             ("open_date", v("rlOpengDt")),
             ("participant_count", v("prtcptCnum")),
-        ]
+        ],
+        keep_empty=True,
     )
     cols = {
         "bid_no": F.concat(F.lit("낙찰-"), _bid_type(), F.lit("-"), full),
         "title": v("bidNtceNm"),
         "organization": v("dminsttNm"),
-        "start_date": F.coalesce(normalize_date(v("fnlSucsfDate")), normalize_date(v("rlOpengDt"))),
+        "start_date": F.coalesce(date_of("fnlSucsfDate"), date_of("rlOpengDt")),
         "end_date": F.lit(None).cast("date"),
         "status": F.lit("closed"),
         "url": url,
         "detail_url": url,
         "content": F.lit(""),
-        "budget": won(v("sucsfbidAmt")),
+        "budget": won_of("sucsfbidAmt"),
         "region": F.lit(""),
         "category": F.lit(""),
         "attachments": F.lit(None),
@@ -164,10 +206,12 @@ def award_columns() -> tuple[dict[str, Column], Column]:
 
 
 def contract_columns() -> tuple[dict[str, Column], Column]:
-    end = normalize_date(v("cntrctPrd"))
+    end = date_of("cntrctPrd")
     url = fallback(v("cntrctDtlInfoUrl"), default=CONTRACT_HOME_URL)
-    amount = fallback(v("thtmCntrctAmt"), v("totCntrctAmt"))
-    amount_field = F.when(v("thtmCntrctAmt") != "", F.lit("thtmCntrctAmt")).otherwise(F.lit("totCntrctAmt"))
+    first_amount = v("thtmCntrctAmt") != ""
+    amount_field = F.when(first_amount, F.lit("thtmCntrctAmt")).otherwise(F.lit("totCntrctAmt"))
+    amount_won = F.when(first_amount, won_of("thtmCntrctAmt")).otherwise(won_of("totCntrctAmt"))
+    amount_ok_ = F.when(first_amount, ok_of("thtmCntrctAmt")).otherwise(ok_of("totCntrctAmt"))
     extra = pack(
         [
             ("bid_type", F.col("bid_type")),
@@ -178,31 +222,32 @@ def contract_columns() -> tuple[dict[str, Column], Column]:
             ("contact", label(" ", v("cntrctInsttOfclNm"), v("cntrctInsttOfclTelNo"))),
             ("guarantee_rate", v("grntymnyRate")),
             ("base_law", v("baseLawNm")),
-        ]
+        ],
+        keep_empty=True,
     )
     cols = {
         "bid_no": F.concat(F.lit("계약-"), _bid_type(), F.lit("-"), fallback(v("dcsnCntrctNo"), v("untyCntrctNo"))),
         "title": v("cntrctNm"),
         "organization": v("cntrctInsttNm"),
-        "start_date": normalize_date(v("cntrctCnclsDate")),
+        "start_date": date_of("cntrctCnclsDate"),
         "end_date": end,
         "status": label_status(end, _as_of_date()),
         "url": url,
         "detail_url": url,
         "content": F.lit(""),
-        "budget": won(amount),
+        "budget": amount_won,
         "region": v("cntrctInsttJrsdctnDivNm"),
         "category": F.lit(""),
         "attachments": F.lit(None),
         "extra": extra,
     }
-    reasons = F.when(~amount_ok(amount), F.array(amount_field)).otherwise(F.array().cast("array<string>"))
+    reasons = F.when(~amount_ok_, F.array(amount_field)).otherwise(F.array().cast("array<string>"))
     return cols, reasons
 
 
 def prespec_columns() -> tuple[dict[str, Column], Column]:
     ref = fallback(v("bfSpecRgstNo"), v("refNo"))
-    end = normalize_date(v("opninRgstClseDt"))
+    end = date_of("opninRgstClseDt")
     specs = [
         F.when(v(f"specDocFileUrl{i}") != "", attachment(F.lit(f"규격서{i}"), v(f"specDocFileUrl{i}")))
         for i in range(1, 6)
@@ -217,29 +262,30 @@ def prespec_columns() -> tuple[dict[str, Column], Column]:
             ("delivery_date", v("dlvrTmlmtDt")),
             ("delivery_days", v("dlvrDaynum")),
             ("bid_ntce_list", v("bidNtceNoList")),
-        ]
+        ],
+        keep_empty=True,
     )
     cols = {
         "bid_no": F.concat(F.lit("사전규격-"), _bid_type(), F.lit("-"), ref),
         "title": fallback(v("prdctClsfcNoNm"), default=F.concat(F.lit("사전규격 "), ref)),
         "organization": v("orderInsttNm"),
-        "start_date": normalize_date(v("rcptDt")),
+        "start_date": date_of("rcptDt"),
         "end_date": end,
         "status": label_status(end, _as_of_date()),
         "url": F.lit(PRESPEC_HOME_URL),
         "detail_url": F.lit(""),
         "content": F.lit(""),
-        "budget": won(v("asignBdgtAmt")),
+        "budget": won_of("asignBdgtAmt"),
         "region": F.lit(""),
         "category": v("prdctClsfcNoNm"),
-        "attachments": gather(specs),
+        "attachments": gather(specs, keep_empty=True),
         "extra": extra,
     }
     return cols, _reasons([("asignBdgtAmt", v("asignBdgtAmt"))])
 
 
 def program_columns() -> tuple[dict[str, Column], Column]:
-    start, end = split_period(v("reqstBeginEndDe"))
+    start, end = F.col("_period_start"), F.col("_period_end")
     extra = pack(
         [
             ("sub_category", v("pldirSportRealmMlsfcCodeNm")),
@@ -248,7 +294,8 @@ def program_columns() -> tuple[dict[str, Column], Column]:
             ("reference", v("refrncNm")),
             ("req_method", v("reqstMthPapersCn")),
             ("view_count", raw("inqireCo")),
-        ]
+        ],
+        keep_empty=True,
     )
     cols = {
         "bid_no": F.concat(F.lit("BIZINFO-"), v("pblancId")),
@@ -264,7 +311,7 @@ def program_columns() -> tuple[dict[str, Column], Column]:
         "region": v("jrsdInsttNm"),
         "category": v("pldirSportRealmLclasCodeNm"),
         "attachments": gather(
-            [paired(v("printFileNm"), v("printFlpthNm")), paired(v("fileNm"), v("flpthNm"))]
+            [paired(v("printFileNm"), v("printFlpthNm")), paired(v("fileNm"), v("flpthNm"))], keep_empty=True
         ),
         "extra": extra,
     }
@@ -272,7 +319,7 @@ def program_columns() -> tuple[dict[str, Column], Column]:
 
 
 def subsidy_columns() -> tuple[dict[str, Column], Column]:
-    end = normalize_date(v("신청기한"))
+    end = date_of("신청기한")
     body = raw("지원내용")
     content = F.concat_ws(
         "\n",
@@ -292,7 +339,8 @@ def subsidy_columns() -> tuple[dict[str, Column], Column]:
             ("reception_agency", v("접수기관")),
             ("phone", v("전화문의")),
             ("view_count", raw("조회수")),
-        ]
+        ],
+        keep_empty=True,
     )
     cols = {
         "bid_no": F.concat(F.lit("GOV24-"), v("서비스ID")),
@@ -329,14 +377,15 @@ def startup_columns() -> tuple[dict[str, Column], Column]:
             ("department", tidy(raw("biz_prch_dprt_nm"))),
             ("excl_target", tidy(raw("aply_excl_trgt_ctnt"))),
             ("biz_name", tidy(raw("intg_pbanc_biz_nm"))),
-        ]
+        ],
+        keep_empty=True,
     )
     cols = {
         "bid_no": F.concat(F.lit("KSTARTUP-"), v("pbanc_sn")),
         "title": tidy(raw("biz_pbanc_nm")),
         "organization": fallback(v("pbanc_ntrp_nm"), v("sprv_inst"), default=STARTUP_DEFAULT_ORG),
-        "start_date": normalize_date(v("pbanc_rcpt_bgng_dt")),
-        "end_date": normalize_date(v("pbanc_rcpt_end_dt")),
+        "start_date": date_of("pbanc_rcpt_bgng_dt"),
+        "end_date": date_of("pbanc_rcpt_end_dt"),
         "status": F.when(raw("rcrt_prgs_yn") == "Y", F.lit("ongoing")).otherwise(F.lit("closed")),
         "url": fallback(v("detl_pg_url"), v("biz_aply_url"), v("biz_gdnc_url")),
         "detail_url": v("detl_pg_url"),
@@ -355,13 +404,13 @@ def ministry_budget_text() -> Column:
 
 
 def ministry_columns() -> tuple[dict[str, Column], Column]:
-    end = normalize_date(v("applicationEndDate"))
+    end = date_of("applicationEndDate")
     budget_raw = ministry_budget_text()
     cols = {
         "bid_no": F.concat(F.lit("MSS-"), v("itemId")),
         "title": plain(raw("title")),
         "organization": F.lit(MINISTRY_ORG),
-        "start_date": normalize_date(v("applicationStartDate")),
+        "start_date": date_of("applicationStartDate"),
         "end_date": end,
         "status": label_status(end, _as_of_date()),
         "url": v("viewUrl"),
@@ -370,8 +419,8 @@ def ministry_columns() -> tuple[dict[str, Column], Column]:
         "budget": first_number(budget_raw),
         "region": F.lit(""),
         "category": v("writerPosition"),
-        "attachments": zip_files(F.col("lists").getItem("fileName"), F.col("lists").getItem("fileUrl")),
-        "extra": pack([("budget_raw", budget_raw), ("writer", v("writer"))]),
+        "attachments": zip_files(F.col("lists").getItem("fileName"), F.col("lists").getItem("fileUrl"), keep_empty=True),
+        "extra": pack([("budget_raw", budget_raw), ("writer", v("writer"))], keep_empty=True),
     }
     return cols, _reasons([])
 
@@ -406,6 +455,14 @@ def mapping_columns(items: DataFrame, feed: str) -> tuple[list[Column], Column]:
     return _BUILT[key]
 
 
+def finish(mapped: DataFrame) -> DataFrame:
+    """Empty attachment lists and extra maps become null. The mappings build each list and
+    map once; this separate projection keeps them from being built twice."""
+    return mapped.withColumns(
+        {"attachments": empty_to_null(F.col("attachments")), "extra": empty_to_null(F.col("extra"))}
+    )
+
+
 def map_items(items: DataFrame, feed: str, carry: list[str] | None = None) -> DataFrame:
     """Map one feed's items to notices, keeping every row and a ``reasons`` column.
 
@@ -415,7 +472,7 @@ def map_items(items: DataFrame, feed: str, carry: list[str] | None = None) -> Da
     """
     typed, reasons = mapping_columns(items, feed)
     keep = [c for c in ITEM_KEY if c in items.columns] + (carry or [])
-    return items.select(*keep, *typed, reasons)
+    return finish(with_values(items).select(*keep, *typed, reasons))
 
 
 def map_all(items: DataFrame, feeds: list[str], carry: list[str] | None = None) -> DataFrame:
@@ -439,7 +496,7 @@ def map_all(items: DataFrame, feeds: list[str], carry: list[str] | None = None)
         reasons = F.when(feed == f, r) if reasons is None else reasons.when(feed == f, r)
     reasons = F.coalesce(reasons, F.array().cast("array<string>")).alias("reasons")
     keep = [c for c in ITEM_KEY if c in items.columns] + [c for c in (carry or []) if c not in ITEM_KEY]
-    return items.select(*keep, *typed, reasons)
+    return finish(with_values(items).select(*keep, *typed, reasons))
 
 
 def feed_notices(items: DataFrame, feed: str) -> DataFrame:

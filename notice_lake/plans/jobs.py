@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.amounts import amount_ok, first_number, won
-from ..functions.compose import fallback, gather, label, paired, zip_files
+from ..functions.compose import empty_to_null, fallback, gather, label, paired, zip_files
 from ..functions.dates import label_status, normalize_date, split_period
 from ..functions.markup import plain, tidy
 from ..operators.chains import chain_limits, kept_pages
@@ -464,9 +464,10 @@ def gather_attachments_job(spark: SparkSession, folder: str) -> DataFrame:
     """Tender file slots folded into an ordered attachment list."""
     items = unpacked_items(spark, folder, ["tender"])
     cols, _ = tender_columns()
-    return items.select(
+    gathered = items.select(
         "run_id", "bid_type", "window_start", "page_no", "item_pos", cols["attachments"].alias("attachments")
     )
+    return gathered.withColumn("attachments", empty_to_null(F.col("attachments")))
 
 
 def zip_attachments_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,8 @@
 ``raw_pages`` holds one row per landed response, and a page may land several times. Every
 job here works on *parsed page rows*: the page's identity and fetch metadata, whether the
 body parsed, the API's own error code, the reported total and the page's items as a nested
-array. Parsing is narrow (no shuffle); choosing the copy fetched last is a window over the
-page key with a group limit of one, so Spark drops losing copies before and after the one
-shuffle. Page bodies never travel through a shuffle; only their parsed rows do.
+array. Landed rows are shuffled once by page key; the copy fetched last is chosen in that same
+stage, and only that copy is parsed, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import JSON_FEEDS, PAGE_KEY, PROCUREMENT_FEEDS, XML_FEEDS
-from ..session import materialize, ship_package
+from ..session import checkpoint_dir, ship_package
 from .xml_parse import parse_xml_batches
 
 ITEM = T.StructType(
@@ -52,7 +51,7 @@ PARSED_FIELDS = [
 
 
 def _meta(pages: DataFrame) -> list[Column]:
-    return [F.col(c) for c in META] + [F.xxhash64("body").alias("body_hash")]
+    return [F.col(c) for c in META]
 
 
 def parse_xml_pages(pages: DataFrame) -> DataFrame:
@@ -121,7 +120,6 @@ def parse_json_pages(pages: DataFrame) -> DataFrame:
     )
     return df.select(
         *META,
-        "body_hash",
         parsed.alias("parsed"),
         F.when(parsed & api_error, code).alias("api_code"),
         F.when(parsed & api_error, env("msg")).alias("api_message"),
@@ -130,22 +128,6 @@ def parse_json_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def latest_copies(parsed_pages: DataFrame) -> DataFrame:
-    """One row per page key (run, bid type, window, page number): the copy fetched last.
-
-    Ties on ``fetched_at`` fall to the longer response time, then the higher status, then a
-    hash of the body, so the choice never depends on partitioning. Copies equal in all of
-    these are byte-identical, and either one is the page.
-    """
-    order = Window.partitionBy(*PAGE_KEY).orderBy(
-        F.col("fetched_at").desc(),
-        F.col("elapsed_ms").desc(),
-        F.col("http_status").desc_nulls_last(),
-        F.col("body_hash").desc(),
-    )
-    return parsed_pages.withColumn("_copy", F.row_number().over(order)).filter("_copy = 1").drop("_copy")
-
-
 def with_outcome(pages: DataFrame) -> DataFrame:
     """Add ``outcome``, ``n_items`` and ``message`` to parsed page rows.
 
@@ -181,25 +163,62 @@ def with_outcome(pages: DataFrame) -> DataFrame:
     )
 
 
+def spread_by_page(raw_pages: DataFrame) -> DataFrame:
+    """Landed rows hash-partitioned by page key, into at least as many partitions as the
+    session shuffles into (and never fewer than the scan produced).
+
+    This is the one shuffle of page bodies: every copy of a page meets in one task, so the
+    copy fetched last is chosen there without another exchange, and parsing, the costly
+    Python step, runs spread over the cluster even when the input is a few large files.
+    The explicit count keeps adaptive execution from folding it into a handful of tasks.
+    """
+    spark = raw_pages.sparkSession
+    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), raw_pages.rdd.getNumPartitions())
+    return raw_pages.repartition(wanted, *PAGE_KEY)
+
+
+def latest_raw_copies(raw_pages: DataFrame) -> DataFrame:
+    """The copy of every page fetched last, before parsing, so repeats are never parsed.
+
+    Ties on ``fetched_at`` fall to the longer response time, then the higher status, then a
+    hash of the body, so the choice never depends on partitioning; copies equal in all of
+    these are byte-identical.
+    """
+    order = Window.partitionBy(*PAGE_KEY).orderBy(
+        F.col("fetched_at").desc(),
+        F.col("elapsed_ms").desc(),
+        F.col("http_status").desc_nulls_last(),
+        F.xxhash64("body").desc(),
+    )
+    return raw_pages.withColumn("_copy", F.row_number().over(order)).filter("_copy = 1").drop("_copy")
+
+
 def api_pages(raw_pages: DataFrame, feeds: list[str] | None = None, answered_only: bool = False) -> DataFrame:
     """Latest copy of every landed API page, parsed, with its outcome.
 
     ``feeds`` narrows the scan; the filter reaches the Parquet reader. With
     ``answered_only`` only responses with status 200 and a body are considered, so the
     latest *answered* copy of a page is used.
+
+    The parsed pages feed many branches of a job (chain rules, items, summaries), so they
+    are checkpointed to the session's checkpoint directory: parsing runs once, lineage is
+    cut (a lost executor recomputes nothing upstream) and the partitioning is kept.
     """
     feeds = feeds or (XML_FEEDS + JSON_FEEDS)
+    pages = raw_pages.filter(F.col("feed").isin(*feeds))
     if answered_only:
-        raw_pages = raw_pages.filter((F.col("http_status") == 200) & F.col("body").isNotNull())
+        pages = pages.filter((F.col("http_status") == 200) & F.col("body").isNotNull())
+    latest = latest_raw_copies(spread_by_page(pages))
     xml = [f for f in feeds if f in XML_FEEDS]
     js = [f for f in feeds if f in JSON_FEEDS]
     parts = []
     if xml:
-        parts.append(parse_xml_pages(raw_pages.filter(F.col("feed").isin(*xml))))
+        parts.append(parse_xml_pages(latest.filter(F.col("feed").isin(*xml))))
     if js:
-        parts.append(parse_json_pages(raw_pages.filter(F.col("feed").isin(*js))))
-    pages = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return materialize(with_outcome(latest_copies(pages)), "parsed-pages")
+        parts.append(parse_json_pages(latest.filter(F.col("feed").isin(*js))))
+    parsed = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    checkpoint_dir(raw_pages.sparkSession)
+    return with_outcome(parsed).checkpoint(eager=True)
 
 
 def page_items(pages: DataFrame) -> DataFrame:
