@@ -7,7 +7,8 @@ import os
 import tempfile
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -78,3 +79,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc.setCheckpointDir(folder)
     return folder
 
+
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the session's checkpoint directory.
+
+    A reliable checkpoint writes its files in a second pass over the data; the rows are
+    kept (memory, else local disk) just long enough for that pass to read them instead of
+    computing them again. The result keeps its partitioning, and its lineage starts at the
+    checkpoint files, so a lost executor recomputes nothing upstream.
+    """
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import JSON_FEEDS, PAGE_KEY, PROCUREMENT_FEEDS, XML_FEEDS
-from ..session import checkpoint_dir, ship_package
+from ..session import durable, ship_package
 from .xml_parse import parse_xml_batches
 
 ITEM = T.StructType(
@@ -217,8 +217,7 @@ def api_pages(raw_pages: DataFrame, feeds: list[str] | None = None, answered_onl
     if js:
         parts.append(parse_json_pages(latest.filter(F.col("feed").isin(*js))))
     parsed = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    checkpoint_dir(raw_pages.sparkSession)
-    return with_outcome(parsed).checkpoint(eager=True)
+    return durable(with_outcome(parsed))
 
 
 def page_items(pages: DataFrame) -> DataFrame:
