@@ -84,17 +84,20 @@ def with_values(items: DataFrame) -> DataFrame:
     """Items with every mapped date, amount and period parsed once into its own column."""
     if "_period_start" in items.columns:
         return items
-    start, end = split_period(v("reqstBeginEndDe"))
-    # One array pass over the item's date texts keeps the generated code small; a column
-    # per date field would repeat the six patterns thirteen times in one projection.
-    return items.select(
-        "*",
-        F.transform(F.array(*[v(t) for t in DATE_TAGS]), normalize_date).alias("_dates"),
-        *[won(v(t)).alias(f"_won_{t}") for t in AMOUNT_TAGS],
-        *[amount_ok(v(t)).alias(f"_ok_{t}") for t in AMOUNT_TAGS],
-        start.alias("_period_start"),
-        end.alias("_period_end"),
-    )
+    key = ("values", items.sparkSession.sparkContext.applicationId)
+    if key not in _BUILT:
+        start, end = split_period(v("reqstBeginEndDe"))
+        # One array pass over the item's date texts keeps the generated code small; a
+        # column per date field would repeat the six patterns thirteen times in one
+        # projection.
+        _BUILT[key] = [
+            F.transform(F.array(*[v(t) for t in DATE_TAGS]), normalize_date).alias("_dates"),
+            *[won(v(t)).alias(f"_won_{t}") for t in AMOUNT_TAGS],
+            *[amount_ok(v(t)).alias(f"_ok_{t}") for t in AMOUNT_TAGS],
+            start.alias("_period_start"),
+            end.alias("_period_end"),
+        ]
+    return items.select("*", *_BUILT[key])
 
 
 def _reasons(checks: list[tuple[str, Column]]) -> Column:
@@ -437,7 +440,7 @@ MAPPINGS: dict[str, Callable[[], tuple[dict[str, Column], Column]]] = {
 }
 
 
-_BUILT: dict[tuple[str, str], tuple[list[Column], Column]] = {}
+_BUILT: dict[tuple, object] = {}
 
 
 def mapping_columns(items: DataFrame, feed: str) -> tuple[list[Column], Column]:
@@ -481,20 +484,23 @@ def map_all(items: DataFrame, feeds: list[str], carry: list[str] | None = None)
     branch per feed."""
     if len(feeds) == 1:
         return map_items(items, feeds[0], carry)
-    feed = F.col("feed")
-    per_feed = {f: mapping_columns(items, f) for f in feeds}
-    typed = []
-    for pos, name in enumerate(NOTICE_COLUMNS):
-        expr = None
+    key = ("all", tuple(feeds), items.sparkSession.sparkContext.applicationId)
+    if key not in _BUILT:
+        feed = F.col("feed")
+        per_feed = {f: mapping_columns(items, f) for f in feeds}
+        typed = []
+        for pos, name in enumerate(NOTICE_COLUMNS):
+            expr = None
+            for f in feeds:
+                c = per_feed[f][0][pos]
+                expr = F.when(feed == f, c) if expr is None else expr.when(feed == f, c)
+            typed.append(expr.alias(name))
+        reasons = None
         for f in feeds:
-            c = per_feed[f][0][pos]
-            expr = F.when(feed == f, c) if expr is None else expr.when(feed == f, c)
-        typed.append(expr.alias(name))
-    reasons = None
-    for f in feeds:
-        r = per_feed[f][1]
-        reasons = F.when(feed == f, r) if reasons is None else reasons.when(feed == f, r)
-    reasons = F.coalesce(reasons, F.array().cast("array<string>")).alias("reasons")
+            r = per_feed[f][1]
+            reasons = F.when(feed == f, r) if reasons is None else reasons.when(feed == f, r)
+        _BUILT[key] = (typed, F.coalesce(reasons, F.array().cast("array<string>")).alias("reasons"))
+    typed, reasons = _BUILT[key]
     keep = [c for c in ITEM_KEY if c in items.columns] + [c for c in (carry or []) if c not in ITEM_KEY]
     return finish(with_values(items).select(*keep, *typed, reasons))
 
