@@ -210,3 +210,37 @@ def test_feed_health(spark, folder):
         want[key] = ("error" if bad else "ok", r["elapsed_ms"])
     got = {r.source_key: (r.status, r.response_time_ms) for r in jobs.feed_health_job(spark, folder).collect()}
     assert got == want
+
+
+def _as_text(value):
+    """A JSON value as the item maps hold it: strings as they are, numbers in shortest
+    form, booleans as true/false, null as None, nested values as compact JSON."""
+    if value is None or isinstance(value, str):
+        return value
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, (int, float)):
+        return json.dumps(value)
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
+def test_json_page_items(spark, folder):
+    answered = [r for r in _pages(folder) if r["feed"] in JSON_FEEDS and r["http_status"] == 200 and r["body"] is not None]
+    want = set()
+    for key, r in _latest(answered).items():
+        parsed = _json(r["feed"], r["body"])
+        if parsed is None or parsed[2] is not None:
+            continue
+        items, total, _ = parsed
+        for pos, item in enumerate(items):
+            if not isinstance(item, dict):
+                continue
+            want.add((r["feed"], key[0], key[3], pos, total, tuple(sorted((k, _as_text(v)) for k, v in item.items()))))
+    got = {
+        ("program", r.run_id, r.page_no, r.item_pos, r.total_count, tuple(sorted(r.item.items())))
+        for r in jobs.json_array_page_items_job(spark, folder).collect()
+    } | {
+        (r.feed, r.run_id, r.page_no, r.item_pos, r.total_count, tuple(sorted(r.item.items())))
+        for r in jobs.json_data_page_items_job(spark, folder).collect()
+    }
+    assert got == want
