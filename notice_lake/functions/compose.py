@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..schemas import ATTACHMENT, ATTACHMENTS, EXTRA
+from ..schemas import ATTACHMENT
 from .strings import first_non_empty, join_non_empty, non_empty
 
 

@@ -167,8 +167,8 @@ def fingerprint_key(source_key: Column, title: Column, link: Column) -> Column:
     return F.concat(F.lit("SCR-"), source_key, F.lit("-"), fingerprint(title, link))
 
 
-# Reference SQL (DuckDB) of fingerprint_keys over the current notice table: the same keys
-# computed from the base table, for tests.
+# fingerprint_keys stated as plain SQL for DuckDB over the current notice table; tests
+# compare the job with it.
 FINGERPRINT_KEYS_SQL = f"""
 SELECT source,
        'SCR-snapshot-' || substr(md5(trim(title, '{PY_WHITESPACE}') || trim(url, '{PY_WHITESPACE}')), 1, 10) AS bid_no,

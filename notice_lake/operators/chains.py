@@ -99,7 +99,7 @@ def kept_pages(pages: DataFrame, limits: DataFrame) -> DataFrame:
     return joined.filter(F.col("stop_before").isNull() | (F.col("page_no") < F.col("stop_before")))
 
 
-# Reference SQL (DuckDB) of cap_pages over the base tables, for tests.
+# cap_pages stated as plain SQL for DuckDB over the base tables; tests compare the job with it.
 CAP_PAGES_SQL = """
 WITH c AS (
   SELECT p.run_id, p.feed, p.bid_type, p.window_start, p.page_no, p.fetched_at,

@@ -107,7 +107,7 @@ def is_complete_subsidy() -> Column:
     return non_empty(_field("서비스ID")).isNotNull() & non_empty(_field("서비스명")).isNotNull()
 
 
-# Reference SQL (DuckDB) of bid_types_only over the base tables, for tests.
+# bid_types_only stated as plain SQL for DuckDB over the base tables; tests compare the job with it.
 BID_TYPES_ONLY_SQL = """
 WITH r AS (
   SELECT run_id, coalesce(bid_types, ['용역', '물품', '공사']) AS types FROM runs

@@ -32,7 +32,7 @@ from ..operators.filters import (
     startup_item_date,
     unknown_bid_types,
 )
-from ..schemas import API_FEEDS, JSON_FEEDS, NOTICE_COLUMNS, PROCUREMENT_FEEDS, XML_FEEDS
+from ..schemas import API_FEEDS, NOTICE_COLUMNS, PROCUREMENT_FEEDS, XML_FEEDS
 from ..sources.pages import api_pages, page_items
 from ..sources.tables import read_table
 from .collect import FeedRuns, collect_feed, collect_feeds, notice_table
