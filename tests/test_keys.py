@@ -30,3 +30,12 @@ def test_batch_job_is_the_union_of_the_run_jobs(spark, folder):
     batch = jobs.build_notices_job(spark, folder).select("run_id", "bid_no", "title")
     parts = jobs.union_notices_job(spark, folder).unionByName(jobs.collect_boards_job(spark, folder))
     assert sorted(batch.collect()) == sorted(parts.select("run_id", "bid_no", "title").collect())
+
+
+def test_summary_counts_match_notices(spark, folder):
+    summary = {r.run_id: r for r in jobs.run_summary_job(spark, folder).collect()}
+    kept = {r.run_id: r["count"] for r in jobs.union_notices_job(spark, folder).groupBy("run_id").count().collect()}
+    for run_id, s in summary.items():
+        assert s.total_after_dedup == kept.get(run_id, 0), run_id
+        assert s.total_fetched >= s.total_after_dedup
+        assert s.is_partial == (len(s.errors) > 0 or s.collected_at is None)
