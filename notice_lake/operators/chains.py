@@ -93,9 +93,22 @@ def chain_limits(page_stats: DataFrame) -> DataFrame:
     )
 
 
+# Per-chain limit rows (about 100 bytes each) are broadcast up to this many chains;
+# beyond it the pages are joined to them by a shuffle.
+MAX_BROADCAST_CHAINS = 200_000
+
+
 def kept_pages(pages: DataFrame, limits: DataFrame) -> DataFrame:
-    """Pages of each chain before its ``stop_before`` page."""
-    joined = chain_join(pages, limits.drop("feed"), "inner")
+    """Pages of each chain before its ``stop_before`` page.
+
+    Pages carry their items, so they should not move. The limits hold one small row per
+    chain; they are counted first and broadcast when within
+    :data:`MAX_BROADCAST_CHAINS`, and joined by a shuffle otherwise.
+    """
+    limits = limits.drop("feed")
+    if limits.count() <= MAX_BROADCAST_CHAINS:
+        limits = F.broadcast(limits)
+    joined = chain_join(pages, limits, "inner")
     return joined.filter(F.col("stop_before").isNull() | (F.col("page_no") < F.col("stop_before")))
 
 
