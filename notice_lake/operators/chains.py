@@ -129,15 +129,16 @@ SELECT * FROM c WHERE cap IS NULL OR page_no <= cap
 """
 
 
-def page_caps(pages: DataFrame, runs: DataFrame, sites: DataFrame | None = None) -> DataFrame:
+def page_caps(pages: DataFrame, runs: DataFrame, sites: DataFrame | None = None, how: str = "left") -> DataFrame:
     """Add ``cap``: none for procurement feeds; the run's ``max_pages`` else 50 for the
-    other API feeds; the run's, else the site's, else 3 for boards."""
+    other API feeds; the run's, else the site's, else 3 for boards. With ``how="inner"``
+    pages of runs not in ``runs`` are dropped."""
     r = runs.select("run_id", F.col("max_pages").alias("_run_cap"))
-    df = pages.join(r, "run_id", "left")
+    df = pages.join(r, "run_id", how)
     board_cap = F.col("_run_cap")
     if sites is not None:
         s = sites.select(F.col("source_key").alias("_sk"), F.col("max_pages").alias("_site_cap"))
-        df = df.join(F.broadcast(s), df["source_key"] == s["_sk"], "left").drop("_sk")
+        df = df.join(s, df["source_key"] == s["_sk"], "left").drop("_sk")
         board_cap = F.coalesce(F.col("_run_cap"), F.col("_site_cap"), F.lit(3))
     cap = (
         F.when(F.col("feed").isin(*PROCUREMENT_FEEDS), F.lit(None).cast("int"))

@@ -296,8 +296,7 @@ def cap_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     raw, runs = _raw(spark, folder), _runs(spark, folder)
     sites = read_table(spark, folder, "sites")
     pages = raw.select("run_id", "feed", "source_key", "bid_type", "window_start", "page_no", "fetched_at")
-    pages = pages.join(runs.select("run_id"), "run_id", "inner")
-    capped = page_caps(pages, runs, sites)
+    capped = page_caps(pages, runs, sites, how="inner")
     return capped.filter(F.col("cap").isNull() | (F.col("page_no") <= F.col("cap"))).select(
         "run_id", "feed", "bid_type", "window_start", "page_no", "fetched_at", "cap"
     )
