@@ -62,3 +62,26 @@ def test_api_error_and_malformed_pages(spark):
     assert got[("m", 2)][0] == "malformed"
     assert got[("t", 1)][0] == "malformed"
     assert page_items(api_pages(raw)).count() == 0
+
+
+def test_unknown_bid_types_drop_the_run_and_are_reported(spark, tmp_path):
+    from notice_lake.plans import jobs
+
+    pages = [
+        page("ok", "tender", 1, xml_page([_tender("A1", "가")], total=1), bid_type="용역", window_start=W1),
+        page("ok", "tender", 1, xml_page([_tender("B1", "나")], total=1), bid_type="물품", window_start=W1),
+        page("bad", "tender", 1, xml_page([_tender("C1", "다")], total=1), bid_type="용역", window_start=W1),
+        page("all", "award", 1, xml_page([], total=0), bid_type="공사", window_start=W1),
+    ]
+    runs = [
+        run("ok", "tender", bid_types=["용역"]),
+        run("bad", "tender", bid_types=["용역", "기타"]),
+        run("all", "award"),
+    ]
+    folder = str(tmp_path)
+    spark.createDataFrame(pages, RAW_PAGES).write.parquet(f"{folder}/raw_pages.parquet")
+    spark.createDataFrame(runs, RUNS).write.parquet(f"{folder}/runs.parquet")
+    kept = sorted((r.run_id, r.bid_type) for r in jobs.bid_types_only_job(spark, folder).collect())
+    assert kept == [("all", "공사"), ("ok", "용역")]
+    reported = [(r.run_id, r.unknown) for r in jobs.invalid_bid_type_runs(spark, folder).collect()]
+    assert reported == [("bad", ["기타"])]
