@@ -85,3 +85,32 @@ def test_unknown_bid_types_drop_the_run_and_are_reported(spark, tmp_path):
     assert kept == [("all", "공사"), ("ok", "용역")]
     reported = [(r.run_id, r.unknown) for r in jobs.invalid_bid_type_runs(spark, folder).collect()]
     assert reported == [("bad", ["기타"])]
+
+
+def test_program_chain_ends_after_first_stale_page(spark, tmp_path):
+    import json as _json
+
+    from notice_lake.plans import jobs
+
+    def program_page(dates):
+        items = [{"pblancId": f"P{i}{d}", "pblancNm": "사업", "creatPnttm": f"{d} 09:00:00", "totCnt": 500}
+                 for i, d in enumerate(dates)]
+        return _json.dumps({"jsonArray": items}, ensure_ascii=False)
+
+    recent, old = "2026-04-30", "2026-01-02"
+    pages = [
+        # Page 1: one old item, but the last three are not all old.
+        page("p", "program", 1, program_page([old, recent, old, old]), content_type="application/json"),
+        # Page 2: its last three items are old: it is kept and ends the chain.
+        page("p", "program", 2, program_page([recent, old, old, old]), content_type="application/json"),
+        page("p", "program", 3, program_page([recent, recent]), content_type="application/json"),
+    ]
+    runs = [run("p", "program", as_of=dt.datetime(2026, 5, 1, 9), days=7)]
+    folder = str(tmp_path)
+    spark.createDataFrame(pages, RAW_PAGES).write.parquet(f"{folder}/raw_pages.parquet")
+    spark.createDataFrame(runs, RUNS).write.parquet(f"{folder}/runs.parquet")
+    got = sorted((r.page_no, r.stale) for r in jobs.cut_stale_tail_job(spark, folder).collect())
+    assert got == [(1, False), (2, True)]
+    # The stale page's recent item stays; old items drop by the cutoff.
+    kept = sorted(r.bid_no for r in jobs.collect_programs_job(spark, folder).collect())
+    assert kept == sorted([f"BIZINFO-P1{recent}", f"BIZINFO-P0{recent}"])
