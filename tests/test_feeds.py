@@ -114,3 +114,35 @@ def test_program_chain_ends_after_first_stale_page(spark, tmp_path):
     # The stale page's recent item stays; old items drop by the cutoff.
     kept = sorted(r.bid_no for r in jobs.collect_programs_job(spark, folder).collect())
     assert kept == sorted([f"BIZINFO-P1{recent}", f"BIZINFO-P0{recent}"])
+
+
+def test_subsidy_filters(spark, tmp_path):
+    import json as _json
+
+    from notice_lake.plans import jobs
+
+    rows = [
+        {"서비스ID": "S1", "서비스명": "소상공인 지원", "수정일시": "20260424090000"},
+        {"서비스ID": "S2", "서비스명": "어르신 돌봄", "지원대상": "65세 이상", "수정일시": "20260424085959"},
+        {"서비스ID": "S3", "서비스명": " ", "사용자구분": "법인", "수정일시": "20260430120000"},
+        {"서비스ID": "", "서비스명": "이름만", "수정일시": "2026-04-30"},
+        {"서비스ID": "S5", "서비스명": None, "서비스분야": "창업"},
+    ]
+    body = _json.dumps({"page": 1, "perPage": 100, "totalCount": 5, "currentCount": 5, "matchCount": 5, "data": rows},
+                       ensure_ascii=False)
+    pages = [
+        page("all", "subsidy", 1, body, content_type="application/json"),
+        page("biz", "subsidy", 1, body, content_type="application/json"),
+    ]
+    as_of = dt.datetime(2026, 5, 1, 9, 0, 0)
+    runs = [run("all", "subsidy", as_of=as_of, days=7), run("biz", "subsidy", as_of=as_of, days=7, only_business=True)]
+    folder = str(tmp_path)
+    spark.createDataFrame(pages, RAW_PAGES).write.parquet(f"{folder}/raw_pages.parquet")
+    spark.createDataFrame(runs, RUNS).write.parquet(f"{folder}/runs.parquet")
+    modified = sorted(r.service_id for r in jobs.modified_since_job(spark, folder).filter("run_id = 'all'").collect())
+    # as_of minus 7 days is 2026-04-24 09:00:00, exact to the second.
+    assert modified == ["S1", "S3"]
+    business = {r.service_id: r.is_business for r in jobs.business_only_job(spark, folder).filter("run_id = 'biz'").collect()}
+    assert business == {"S1": True, "S3": True, "S5": True}
+    complete = sorted(r.service_id for r in jobs.complete_only_job(spark, folder).filter("run_id = 'all'").collect())
+    assert complete == ["S1", "S2", "S3"]
