@@ -6,10 +6,10 @@ draws 64 samples per document, of which two documents share as many, on average,
 weighted Jaccard similarity says. Documents that agree on four samples in a row (one of 16 bands) are
 candidates, and a pair is linked only if the similarity of the whole texts is 0.8 or more.
 
-Equal texts are one node from the start. Within a band's bucket, nodes are compared with leaders
-instead of with each other: one leader at first, then more among those that no leader resembles,
-until every node was a leader or is linked to one. A group of many copies thus costs one
-comparison per copy, and no bucket is capped.
+Equal texts are one node from the start. Within a band's bucket, nodes are compared with a leader
+instead of with each other. Links join nodes into groups, and further leaders are only compared with
+nodes of other groups, until each bucket holds one group or every pair of its groups was compared. A
+group of many copies thus costs a few comparisons per copy, and no bucket is capped.
 """
 
 from __future__ import annotations
@@ -30,14 +30,14 @@ from notice_lake.session import ship_package
 SHINGLE = 5
 SIMILARITY = 0.8
 SAMPLES, ROWS = 64, 4
-#: Shared samples below which a pair isn't compared by text: five standard deviations under 0.8.
-LEAST_SHARED = 35
+#: Shared samples below which a pair isn't compared by text: three and a half standard deviations under 0.8.
+LEAST_SHARED = 40
 #: Document frequencies are kept by hashed shingle in a table of this fixed size.
 BUCKETS = 1 << 20
 #: How much more the rarest shingle weighs than one in every document.
 RARITY = 0.25
-#: Leaders per bucket in the second round; each later round has as many times more.
-MORE_LEADERS = 16
+#: From the third round on, each round has this many times more leaders per bucket.
+MORE_LEADERS = 8
 
 _ID_BITS = np.uint64(40)
 
@@ -153,8 +153,8 @@ def _linked(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     return pairs.join(left, "b").join(right, "a").select("a", "b", "left", "right").mapInArrow(verify, "a binary, b binary")
 
 
-def _links(docs: DataFrame) -> DataFrame:
-    """Links (a, b) between different texts of ``docs`` (node, text)."""
+def _roots(docs: DataFrame) -> DataFrame:
+    """(node, root) of every text of ``docs`` (node, text) that is linked to a different one."""
     spark = docs.sparkSession
     rarity = spark.sparkContext.broadcast(_rarity(docs))
 
@@ -176,22 +176,30 @@ def _links(docs: DataFrame) -> DataFrame:
     samples = stored(signed.select("node", "samples").join(rows.select("node").distinct(), "node"))
     texts = stored(docs.join(samples.select("node"), "node").groupBy("node").agg(F.min("text").alias("text")))
 
-    found, waiting, leaders = None, rows, 1
-    while not waiting.isEmpty():
-        # Of the nodes still waiting, some lead; all nodes of their bucket are compared with them.
-        chosen = stored(waiting.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(leaders))).agg(F.min("node").alias("a")).select("bucket", "a"))
-        pairs = (chosen.join(rows, "bucket").where("a <> node").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+    roots = spark.createDataFrame([], "node binary, root binary")
+    found, active, turn = None, rows.withColumn("root", F.col("node")), 0
+    while not active.isEmpty():
+        # The first leader is the bucket's smallest node, which is the same in many bands; later ones differ by band.
+        leaders = MORE_LEADERS ** max(0, turn - 1)
+        rank = F.struct(F.xxhash64("node", "bucket") if turn else F.lit(0), "node", "root")
+        chosen = stored(active.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(leaders))).agg(F.min(rank).alias("a")).select("bucket", "a.node", "a.root"))
+        a, b = chosen.alias("a"), active.alias("b")
+        pairs = (a.join(b, "bucket").where("a.root <> b.root")
+                 .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
         first, second = (samples.select(F.col("node").alias(c), F.col("samples").alias(f"of_{c}")) for c in "ab")
         same = F.aggregate(F.zip_with("of_a", "of_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, one: total + one)
         close = pairs.join(first, "a").join(second, "b").where(same >= LEAST_SHARED).select("a", "b")
         links = stored(_linked(close, texts, rarity))
         found = links if found is None else found.union(links)
-        both = links.union(links.select("b", "a"))
-        settled = (chosen.select("bucket", F.col("a").alias("node"))
-                   .union(chosen.join(both, "a").select("bucket", F.col("b").alias("node"))))
-        waiting = stored(waiting.join(settled, ["bucket", "node"], "left_anti"))
-        leaders *= MORE_LEADERS
-    return found if found is not None else spark.createDataFrame([], "a binary, b binary")
+        roots = components(found)
+        # A leader has met its whole bucket, and a bucket of one group is settled.
+        left = (active.select("bucket", "node").join(chosen, ["bucket", "node"], "left_anti").join(roots, "node", "left")
+                .select("bucket", "node", F.coalesce("root", "node").alias("root")))
+        left = stored(left)
+        open_buckets = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
+        active = stored(left.join(open_buckets, "bucket"))
+        turn += 1
+    return roots
 
 
 def _nodes(text: str):
@@ -209,7 +217,7 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     ship_package(docs.sparkSession)
     node, body = _nodes(text)
     nodes = docs.select(node.alias("node"), body.alias("text"))
-    roots = components(_links(nodes))
+    roots = _roots(nodes)
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "group_id"]
     blank = F.length(F.regexp_replace(body, r"[ \t-\r]+", "")) == 0
     keys = (docs.where(~blank).select(node.alias("node"), F.col(f"`{key}`").alias("id")).groupBy("node").agg(F.min("id").alias("id"))
@@ -225,7 +233,7 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     """``docs`` with one document of each group: the one with the smallest ``key``. Texts without words all stay."""
     ship_package(docs.sparkSession)
     node, body = _nodes(text)
-    roots = components(_links(docs.select(node.alias("node"), body.alias("text"))))
+    roots = _roots(docs.select(node.alias("node"), body.alias("text")))
     ids = docs.select(node.alias("node"), F.col(f"`{key}`").alias("id")).groupBy("node").agg(F.min("id").alias("id"))
     # Rows without a key come last.
     member = stored(roots.join(ids, "node").select("node", "root", F.struct(F.col("id").isNull().alias("none"), "id", "node").alias("rank")))
