@@ -1,15 +1,13 @@
 """Markup cleanup of notice text.
 
 ``tidy`` decodes entities and turns line-break tags into newlines, keeping other tags.
-``plain`` turns an HTML fragment into plain text. Entity decoding needs the full HTML5
-entity table, so both run as Arrow-batched pandas UDFs over the standard library; each
-batch is a vector of values, never a per-row call from the JVM.
+``plain`` turns an HTML fragment into plain text. Only entity decoding leaves the JVM, as it needs
+the full HTML5 table; everything after it is built-in expressions.
 """
 
 from __future__ import annotations
 
 import html
-import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -17,57 +15,37 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import ship_package
+from .strings import WS, strip
 
-_BR = re.compile(r"<br\s*/?>", re.IGNORECASE)
-_BLOCK = re.compile(r"</?(p|div|li|tr|br)\s*/?>", re.IGNORECASE)
-_TAG = re.compile(r"<[^>]+>")
-_SPACES = re.compile(r"[ \t]+")
-_NEWLINES = re.compile(r"\n{3,}")
+_TAG_END = f"{WS}*/?>"
+#: Characters that end a line; a carriage return and newline end one line together.
+_LINE_END = r"\r\n|[\n\r\x0B\x0C\x1C-\x1E\x85\u2028\u2029]"
 
 
-def tidy_text(text: str | None) -> str:
-    """Decode entities once, turn ``<br>`` tags into newlines and strip the ends."""
-    if not text:
-        return ""
-    text = html.unescape(text)
-    return _BR.sub("\n", text).strip()
+@F.pandas_udf(T.StringType())
+def _decoded(texts: pd.Series) -> pd.Series:
+    return texts.fillna("").map(html.unescape)
 
 
-def plain_text(text: str | None) -> str:
-    """Plain text of an HTML fragment.
-
-    Entities are decoded once; p, div, li, tr and br tags without attributes become
-    newlines; all other tags are deleted; runs of spaces and tabs collapse to one space and
-    three or more newlines to two; every line is stripped and the whole is stripped.
-    """
-    if not text:
-        return ""
-    text = html.unescape(text)
-    text = _BLOCK.sub("\n", text)
-    text = _TAG.sub("", text)
-    text = _SPACES.sub(" ", text)
-    text = _NEWLINES.sub("\n\n", text)
-    return "\n".join(line.strip() for line in text.splitlines()).strip()
-
-
-def _vector(fn):
-    def run(values: pd.Series) -> pd.Series:
-        return pd.Series([fn(v) if isinstance(v, str) else "" for v in values], dtype=object)
-
-    return run
-
-
-_tidy_udf = F.pandas_udf(_vector(tidy_text), T.StringType())
-_plain_udf = F.pandas_udf(_vector(plain_text), T.StringType())
+def decode_entities(c: Column) -> Column:
+    """The text with HTML entities decoded once; null gives ``""``."""
+    ship_package()
+    return _decoded(c)
 
 
 def tidy(c: Column) -> Column:
-    """Column form of :func:`tidy_text`; null gives ``""``."""
-    ship_package()
-    return _tidy_udf(c)
+    """Entities decoded, ``<br>`` tags as newlines, ends stripped; null gives ``""``."""
+    return strip(F.regexp_replace(decode_entities(c), f"(?i)<br{_TAG_END}", "\n"))
 
 
 def plain(c: Column) -> Column:
-    """Column form of :func:`plain_text`; null or empty gives ``""``."""
-    ship_package()
-    return _plain_udf(c)
+    """Plain text of an HTML fragment; null or empty gives ``""``.
+
+    Paragraph, division, list item, table row and line-break tags without attributes end a line,
+    all other tags vanish. Spaces and tabs shrink to one space and empty lines to one, and every line
+    is stripped.
+    """
+    lines = F.regexp_replace(decode_entities(c), f"(?i)</?(?:p|div|li|tr|br){_TAG_END}", "\n")
+    for pattern, put in (("<[^>]+>", ""), ("[ \\t]+", " "), ("\\n{3,}", "\n\n")):
+        lines = F.regexp_replace(lines, pattern, put)
+    return strip(F.array_join(F.transform(F.split(lines, _LINE_END), strip), "\n"))

@@ -7,6 +7,7 @@ Both run as Arrow-batched pandas UDFs, so values cross into Python a batch at a
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from functools import lru_cache
 from urllib.parse import urljoin
 
@@ -39,66 +40,53 @@ def decode_text(body: Column | str, charset: Column | str) -> Column:
     return _decode_udf(body, charset)
 
 
-@lru_cache(maxsize=256)
-def _compiled(pattern: str):
-    try:
-        return re.compile(pattern)
-    except re.error:
-        return None
+@dataclass(frozen=True)
+class LinkRules:
+    """How one site's links become absolute.
 
+    ``pattern`` finds script links and ``template`` is the address to make of them: ``{id}`` and ``{1}``
+    stand for the pattern's first group, ``{2}`` for its second and so on. Other links are read
+    relative to ``base``.
+    """
 
-_DROP = object()
+    pattern: re.Pattern | None
+    template: str
+    base: str
 
+    def absolute(self, raw: str | None) -> str | None:
+        """The absolute link; ``""`` for a row without one, None for a script link that can't be rewritten."""
+        found = self.pattern.search(raw) if raw and self.pattern else None
+        if found:
+            values = {str(n): value for n, value in enumerate(found.groups(), 1)}
+            if not values or None in values.values():
+                return None
+            values["id"] = values["1"]
+            raw = _PLACE.sub(lambda place: values.get(place[1], place[0]), self.template)
+        return raw if not raw or _ABSOLUTE.match(raw) else urljoin(self.base, raw)
 
-def resolve_link(raw: str | None, regex: str | None, template: str | None, link_base: str | None, list_url: str | None):
-    """The absolute link of a list row, or ``_DROP`` when the row must be dropped.
 
-    An empty link stays empty. When the site's pattern matches, the link becomes the
-    template with ``{id}`` set to group 1 and ``{n}`` to group n; a match without groups,
-    or with an unmatched group, drops the row. A link not starting with http:// or
-    https:// is resolved against the link base, else the list URL.
-    """
-    if not raw:
-        return ""
-    link = raw
-    if regex and template:
-        pattern = _compiled(regex)
-        if pattern is None:
-            return _DROP
-        m = pattern.search(link)
-        if m:
-            groups = m.groups()
-            if not groups or any(g is None for g in groups):
-                return _DROP
-            link = template.replace("{id}", groups[0])
-            for i, g in enumerate(groups, start=1):
-                link = link.replace("{%d}" % i, g)
-    if link and not link.startswith(("http://", "https://")):
-        link = urljoin(link_base or list_url or "", link)
-    return link
-
-
-def _resolve_all(raw, regex, template, base, list_url) -> pd.DataFrame:
-    links, ok = [], []
-    for r, rx, t, b, u in zip(raw, regex, template, base, list_url):
-        out = resolve_link(r, rx, t, b, u)
-        if out is _DROP:
-            links.append(None)
-            ok.append(False)
-        else:
-            links.append(out)
-            ok.append(True)
-    return pd.DataFrame({"link": pd.Series(links, dtype=object), "link_ok": pd.Series(ok, dtype=bool)})
+_PLACE = re.compile(r"\{(id|[1-9][0-9]*)\}")
+_ABSOLUTE = re.compile("https?://")
+
+
+@lru_cache(maxsize=1024)
+def link_rules(regex: str | None, template: str | None, link_base: str | None, list_url: str | None) -> LinkRules | None:
+    """A site's rules; None if its pattern is not valid, so that none of its links can be trusted."""
+    try:
+        pattern = re.compile(regex) if regex and template else None
+    except re.error:
+        return None
+    return LinkRules(pattern, template or "", link_base or list_url or "")
 
 
 @F.pandas_udf(T.StructType([T.StructField("link", T.StringType()), T.StructField("link_ok", T.BooleanType())]))
-def resolve_links_udf(
-    raw: pd.Series, regex: pd.Series, template: pd.Series, base: pd.Series, list_url: pd.Series
-) -> pd.DataFrame:
-    return _resolve_all(raw, regex, template, base, list_url)
+def _resolved(raw: pd.Series, regex: pd.Series, template: pd.Series, base: pd.Series, list_url: pd.Series) -> pd.DataFrame:
+    rules = map(link_rules, regex, template, base, list_url)
+    links = pd.Series([(rule.absolute(link) if rule else None) if link else "" for link, rule in zip(raw, rules)], dtype=object)
+    return pd.DataFrame({"link": links, "link_ok": links.notna()})
 
 
 def resolved(raw: Column, regex: Column, template: Column, base: Column, list_url: Column) -> Column:
-    """Struct (link, link_ok) of :func:`resolve_link`."""
+    """Struct (link, link_ok); rows whose script link can't be rewritten have no link and are not ok."""
     ship_package()
-    return resolve_links_udf(raw, regex, template, base, list_url)
+    return _resolved(raw, regex, template, base, list_url)

@@ -66,12 +66,12 @@ def page_charset(site_encoding: Column, content_type: Column) -> Column:
 
 
 def decode_pages(raw_pages: DataFrame, sites: DataFrame) -> DataFrame:
-    """Landed board pages with a body, transcoded to text (one row per page).
+    """Landed board pages transcoded to text: of each page the copy with a body fetched last.
 
     Pages of sites not configured use the response's charset.
     """
     s = sites.select("source_key", F.col("encoding").alias("_site_encoding")).dropDuplicates(["source_key"])
-    pages = board_pages(raw_pages).filter(F.col("body").isNotNull()).join(s, "source_key", "left")
+    pages = board_pages(raw_pages.filter(F.col("body").isNotNull())).join(s, "source_key", "left")
     charset = page_charset(F.col("_site_encoding"), F.col("content_type"))
     return pages.withColumn("charset", charset).withColumn("text", decode_text("body", "charset")).drop(
         "_site_encoding"
@@ -265,7 +265,9 @@ def board_notices(flagged: DataFrame) -> DataFrame:
 def board_page_status(pages: DataFrame, runs: DataFrame, sites: DataFrame) -> DataFrame:
     """One small row per landed page of a board run of a valid site: outcome and cap."""
     r = runs.filter(F.col("feed") == BOARD).select("run_id", F.col("max_pages").alias("_run_cap"))
-    s = sites.select("source_key", F.col("max_pages").alias("_site_cap"))
+    # A site that is fetched by GET without pagination has one page; it may land under further numbers.
+    single = F.col("post_data").isNull() & (F.coalesce("pagination", F.lit("")) == "")
+    s = sites.select("source_key", F.col("max_pages").alias("_site_cap"), single.alias("single"))
     outcome = (
         F.when(F.col("http_status").isNull() | F.col("body").isNull(), "transport_error")
         .when(F.col("http_status") != 200, "http_error")
@@ -281,6 +283,7 @@ def board_page_status(pages: DataFrame, runs: DataFrame, sites: DataFrame) -> Da
             outcome.alias("outcome"),
             F.coalesce(F.col("error"), F.concat(F.lit("HTTP "), F.col("http_status").cast("string"))).alias("message"),
             F.coalesce("_run_cap", "_site_cap", F.lit(DEFAULT_BOARD_PAGE_CAP)).cast("int").alias("cap"),
+            "single",
             "fetched_at",
             "elapsed_ms",
         )
@@ -304,9 +307,10 @@ def cut_board_chains(status: DataFrame, flagged: DataFrame) -> DataFrame:
         F.min(F.when(F.col("outcome") != "ok", F.struct("page_no", "message"))).alias("_bad"),
         F.min(F.when((F.col("outcome") == "ok") & (F.col("surviving") == 0), F.col("page_no"))).alias("_empty"),
         F.min("cap").alias("_cap"),
+        F.bool_or("single").alias("_single"),
     )
     limits = agg.join(gaps, "run_id", "left")
-    gap = F.when(F.col("_min") > 1, F.lit(1)).otherwise(F.col("_gap_after"))
+    gap = F.when(F.col("_min") > 1, F.lit(1)).when(~F.col("_single"), F.col("_gap_after"))
     fail = F.least(F.col("_bad.page_no"), gap)
     last = F.least(F.col("_empty"), F.col("_cap"))
     fails_first = fail.isNotNull() & (last.isNull() | (fail <= last))

@@ -5,9 +5,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
@@ -81,16 +81,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def durable(df: DataFrame) -> DataFrame:
-    """``df`` computed once and checkpointed to the session's checkpoint directory.
+    """``df`` computed once, written as Parquet to the shared checkpoint folder and read back.
 
-    A reliable checkpoint writes its files in a second pass over the data; the rows are
-    kept (memory, else local disk) just long enough for that pass to read them instead of
-    computing them again. The result keeps its partitioning, and its lineage starts at the
-    checkpoint files, so a lost executor recomputes nothing upstream.
+    Later branches read only the columns they need, and a lost executor recomputes nothing upstream.
     """
-    checkpoint_dir(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

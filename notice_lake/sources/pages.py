@@ -87,7 +87,10 @@ def parse_json_pages(pages: DataFrame) -> DataFrame:
     # second, all-text parse, run only for those rows, tells valid documents from broken ones.
     df = df.withColumn("_loose", F.when(F.col("_text").isNotNull() & ~strict_ok, F.from_json("_text", _LOOSE)))
     loose_ok = F.col("_loose").isNotNull() & F.col("_loose._corrupt_record").isNull()
-    parsed = F.col("_text").isNotNull() & (strict_ok | loose_ok)
+    # The reader stops after the first value. Text that follows it can't be valid both as part of a list
+    # and as part of an object.
+    whole = [F.try_parse_json(F.concat(F.lit(a), "_text", F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
+    parsed = whole[0] & whole[1] & (strict_ok | loose_ok | F.ltrim("_text").startswith("["))
 
     def env(name: str) -> Column:
         return F.when(strict_ok, F.col(f"_env.{name}")).otherwise(F.col(f"_loose.{name}"))
@@ -164,17 +167,14 @@ def with_outcome(pages: DataFrame) -> DataFrame:
 
 
 def spread_by_page(raw_pages: DataFrame) -> DataFrame:
-    """Landed rows hash-partitioned by page key, into at least as many partitions as the
-    session shuffles into (and never fewer than the scan produced).
+    """Landed rows hash-partitioned by page key, into as many partitions as the session shuffles into.
 
     This is the one shuffle of page bodies: every copy of a page meets in one task, so the
     copy fetched last is chosen there without another exchange, and parsing, the costly
     Python step, runs spread over the cluster even when the input is a few large files.
     The explicit count keeps adaptive execution from folding it into a handful of tasks.
     """
-    spark = raw_pages.sparkSession
-    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), raw_pages.rdd.getNumPartitions())
-    return raw_pages.repartition(wanted, *PAGE_KEY)
+    return raw_pages.repartition(int(raw_pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), *PAGE_KEY)
 
 
 def latest_raw_copies(raw_pages: DataFrame) -> DataFrame:
@@ -201,8 +201,8 @@ def api_pages(raw_pages: DataFrame, feeds: list[str] | None = None, answered_onl
     latest *answered* copy of a page is used.
 
     The parsed pages feed many branches of a job (chain rules, items, summaries), so they
-    are checkpointed to the session's checkpoint directory: parsing runs once, lineage is
-    cut (a lost executor recomputes nothing upstream) and the partitioning is kept.
+    are written once to the session's checkpoint folder, and each branch reads back only the
+    columns it needs.
     """
     feeds = feeds or (XML_FEEDS + JSON_FEEDS)
     pages = raw_pages.filter(F.col("feed").isin(*feeds))

@@ -1,26 +1,34 @@
-from notice_lake.functions.web import _DROP, decode_body, resolve_link
+import pytest
 
-BASE = "https://a.example/board/list.do?bbsId=1"
+from notice_lake.functions.web import decode_body, link_rules
 
+LIST = "https://city.example/news/list.do?board=7"
+SCRIPT = r"open\((\d+), '(\w*)'\)"
 
-def test_relative_and_absolute():
-    assert resolve_link("view.do?id=1", "", "", "", BASE) == "https://a.example/board/view.do?id=1"
-    assert resolve_link("/x?id=2", "", "", "https://b.example", BASE) == "https://b.example/x?id=2"
-    assert resolve_link("https://c.example/y", "", "", "", BASE) == "https://c.example/y"
-    assert resolve_link("", r"fnView\('(\d+)'\)", "https://a.example/v?id={id}", "", BASE) == ""
-    assert resolve_link(None, "", "", "", BASE) == ""
 
+@pytest.mark.parametrize(
+    ("base", "raw", "link"),
+    [
+        (None, "read.do?no=5", "https://city.example/news/read.do?no=5"),
+        ("https://docs.example/a/", "../b?no=5", "https://docs.example/b?no=5"),
+        (None, "http://other.example/z", "http://other.example/z"),
+        (None, "", ""),
+    ],
+)
+def test_plain_links(base, raw, link):
+    assert link_rules(None, None, base, LIST).absolute(raw) == link
 
-def test_javascript_links():
-    tpl = "https://a.example/bbs/{1}/view.do?seq={2}&t={3}"
-    rx = r"goView\('(\w+)',\s*'(\d+)',\s*'(\w)'\)"
-    assert resolve_link("javascript:goView('B01', '9500', 'N')", rx, tpl, "", BASE) == (
-        "https://a.example/bbs/B01/view.do?seq=9500&t=N"
-    )
-    assert resolve_link("javascript:void(0)", rx, tpl, "", BASE) == "javascript:void(0)"
-    # A pattern without groups, or a group that did not take part, drops the row.
-    assert resolve_link("javascript:go()", r"go\(\)", "https://a.example/{id}", "", BASE) is _DROP
-    assert resolve_link("javascript:go()", r"go\((\d+)?\)", "https://a.example/{id}", "", BASE) is _DROP
+
+def test_script_links():
+    rules = link_rules(SCRIPT, "/read/{2}/{id}?again={1}&kept={3}", None, LIST)
+    assert rules.absolute("javascript:open(41, 'ab')") == "https://city.example/read/ab/41?again=41&kept={3}"
+    assert rules.absolute("javascript:close()") == "javascript:close()"
+    # Text that a group puts in is never read as a place of its own.
+    assert link_rules(r"go\((.*),(.*)\)", "https://x.example/{1}/{2}", None, LIST).absolute("go({2},b)") == "https://x.example/{2}/b"
+    # Without groups, or with one that took no part, there is nothing to fill in.
+    assert link_rules("close", "https://x.example/{id}", None, LIST).absolute("close()") is None
+    assert link_rules(r"go(\d)?", "https://x.example/{id}", None, LIST).absolute("go()") is None
+    assert link_rules("(", "https://x.example/{id}", None, LIST) is None
 
 
 def test_decode_body():

@@ -1,28 +1,27 @@
+import pytest
 from pyspark.sql import functions as F
 
-from notice_lake.functions.markup import plain, plain_text, tidy, tidy_text
+from notice_lake.functions.markup import plain, tidy
 
+TIDY = {
+    "&quot;2026&quot; &#44277;&#xACE0;": '"2026" 공고',
+    "<i>강조</i> 1 &lt; 2": "<i>강조</i> 1 < 2",
+    " first<BR >second<br/>third ": "first\nsecond\nthird",
+    None: "",
+}
+PLAIN = {
+    "<div>지원 대상</div><div>중소기업</div>": "지원 대상\n\n중소기업",
+    'one<div id="k">two': "onetwo",
+    "limit &lt;b&gt;10&lt;/b&gt; won": "limit 10 won",
+    "top\r\n \t \x0b  end\u2028": "top\n\nend",
+    "<li>x</li><style>p { }</style>": "x\np { }",
+    "a<br><br><br><br>b": "a\n\nb",
+    "": "",
+    None: "",
+}
 
-def test_tidy_text_vectors():
-    assert tidy_text("&amp; &lt; &gt;") == "& < >"
-    assert tidy_text("<b>bold</b>") == "<b>bold</b>"
-    assert tidy_text(None) == ""
-    assert tidy_text("a<br>b<BR/>c<br />d") == "a\nb\nc\nd"
 
-
-def test_plain_text_vectors():
-    assert plain_text("<p>a</p><p>b</p>") == "a\n\nb"
-    assert plain_text('a<p class="x">b') == "ab"
-    assert plain_text("a &lt;x&gt; b") == "a b"
-    assert plain_text("a\n \n \nb") == "a\n\n\nb"
-    assert plain_text("") == ""
-    assert plain_text(None) == ""
-    assert plain_text("<div>x</div><script>var a = 1;</script>") == "x\nvar a = 1;"
-
-
-def test_column_forms_match_python(spark):
-    texts = ["<p>a</p><p>b</p>", None, "a &amp; b<br>c", "  x\t\ty  "]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = df.select(plain(F.col("t")).alias("p"), tidy(F.col("t")).alias("t")).collect()
-    assert [r.p for r in got] == [plain_text(t) for t in texts]
-    assert [r.t for r in got] == [tidy_text(t) for t in texts]
+@pytest.mark.parametrize(("function", "expected"), [(tidy, TIDY), (plain, PLAIN)])
+def test_cleaned_text(spark, function, expected):
+    texts = spark.createDataFrame([(text,) for text in expected], "text string")
+    assert {r.text: r.clean for r in texts.select("text", function(F.col("text")).alias("clean")).collect()} == expected
