@@ -1,7 +1,7 @@
 """Groups of near-identical documents by consistent weighted sampling.
 
 A document is a weighted set of its five-word shingles. A shingle weighs its number of
-occurrences, times up to 1.25 the rarer it is in the corpus. Improved consistent weighted sampling
+occurrences, times up to 1.05 the rarer it is in the corpus. Improved consistent weighted sampling
 draws 64 samples per document, of which two documents share as many, on average, as their
 weighted Jaccard similarity says. Documents that agree on four samples in a row (one of 16 bands) are
 candidates, and a pair is linked only if the similarity of the whole texts is 0.8 or more.
@@ -35,7 +35,7 @@ LEAST_SHARED = 40
 #: Document frequencies are kept by hashed shingle in a table of this fixed size.
 BUCKETS = 1 << 20
 #: How much more the rarest shingle weighs than one in every document.
-RARITY = 0.25
+RARITY = 0.05
 #: From the third round on, each round has this many times more leaders per bucket.
 MORE_LEADERS = 8
 
@@ -70,7 +70,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _rarity(docs: DataFrame) -> np.ndarray:
-    """Weight factor by hashed shingle, from 1 to 1.25, from document counts over all of ``docs``."""
+    """Weight factor by hashed shingle, from 1 to 1.05, from document counts over all of ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(BUCKETS, np.int64)
         total = 0
