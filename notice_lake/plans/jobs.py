@@ -774,3 +774,18 @@ def stream_notices_job(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     notices = spark.read.parquet(os.path.join(base, "out", "notices"))
     return notices.select("run_id", "feed", *NOTICE_COLUMNS)
+
+
+def save_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the merged notice table as a new snapshot under the shared checkpoint folder; counts per source."""
+    from ..operators.upsert import save_snapshot
+    from ..session import checkpoint_dir
+
+    return save_snapshot(upsert_notices_job(spark, folder), f"{checkpoint_dir(spark)}/snapshots")
+
+
+def award_price_ratio_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far below the estimated price tenders are won, per bid type and award method."""
+    from ..operators.awards import award_price_ratio
+
+    return award_price_ratio(collect_tenders_job(spark, folder), collect_awards_job(spark, folder), _runs(spark, folder))
