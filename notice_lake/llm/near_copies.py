@@ -6,10 +6,10 @@ draws 64 samples per document, of which two documents share as many, on average,
 weighted Jaccard similarity says. Documents that agree on four samples in a row (one of 16 bands) are
 candidates, and a pair is linked only if the similarity of the whole texts is 0.8 or more.
 
-Equal texts are one node from the start. Within a band's bucket, nodes are compared with a leader
-instead of with each other. Links join nodes into groups, and further leaders are only compared with
-nodes of other groups, until each bucket holds one group or every pair of its groups was compared. A
-group of many copies thus costs a few comparisons per copy, and no bucket is capped.
+Equal texts are one node from the start. Within a band's bucket, nodes are first compared with two
+leaders instead of with each other, which joins the copies of one text into one group at a few
+comparisons each. In buckets that still hold several groups, texts of different groups are then compared
+in blocks of bounded size. No bucket is capped, and no table of pairs is built but that of the links.
 """
 
 from __future__ import annotations
@@ -36,8 +36,10 @@ LEAST_SHARED = 40
 BUCKETS = 1 << 20
 #: How much more the rarest shingle weighs than one in every document.
 RARITY = 0.05
-#: From the third round on, each round has this many times more leaders per bucket.
-MORE_LEADERS = 8
+#: Leaders that every bucket's nodes are compared with before blocks.
+LEADERS = 2
+#: Bytes of text in one block, on average; one text is never cut.
+BLOCK_BYTES = 1_000_000
 
 _ID_BITS = np.uint64(40)
 
@@ -153,6 +155,72 @@ def _linked(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     return pairs.join(left, "b").join(right, "a").select("a", "b", "left", "right").mapInArrow(verify, "a binary, b binary")
 
 
+def joining_pairs(texts: pa.Array, roots: np.ndarray, left: np.ndarray, right: np.ndarray, rarity: np.ndarray) -> list[tuple[int, int]]:
+    """Links between a text of ``left`` and one of ``right`` (places in ``texts``), as many as join the groups that links join.
+
+    ``roots`` numbers each text's group. Texts already joined, by these links too, are not linked again.
+    """
+    doc, ids, count = shingles(texts)
+    weights = count * rarity[(ids % np.uint64(BUCKETS)).astype(np.int64)]
+    terms, codes = np.unique(ids, return_inverse=True)
+    bounds = np.searchsorted(doc, np.arange(len(texts) + 1))
+    totals = np.bincount(doc, weights, len(texts))
+    right = right[np.diff(bounds)[right] > 0]
+    if not len(right):
+        return []
+    places = np.concatenate([np.arange(bounds[n], bounds[n + 1]) for n in right])
+    heads = np.concatenate(([0], np.cumsum(np.diff(bounds)[right])))[:-1]
+    others, other_weights = codes[places], weights[places]
+    roots, own, out = roots.copy(), np.zeros(len(terms)), []
+    for n in left:
+        if (roots[right] == roots[n]).all():
+            continue
+        mine = slice(bounds[n], bounds[n + 1])
+        own[codes[mine]] = weights[mine]
+        both = np.add.reduceat(np.minimum(own[others], other_weights), heads)
+        own[codes[mine]] = 0
+        close = right[both >= SIMILARITY * (totals[n] + totals[right] - both)]
+        for other in close:
+            if roots[other] != roots[n]:
+                out.append((int(n), int(other)))
+                roots[roots == roots[other]] = roots[n]
+    return out
+
+
+def _block_links(active: DataFrame, texts: DataFrame, rarity) -> DataFrame:
+    """(a, b) links that join groups within the buckets of ``active`` (bucket, node, root).
+
+    A bucket's largest group and its other nodes are dealt into blocks. Every two blocks meet in one cell,
+    except two of the largest group, which have nothing to join.
+    """
+    sized = active.join(texts.select("node", F.octet_length("text").cast("long").alias("bytes")), "node")
+    groups = sized.groupBy("bucket", "root").agg(F.sum("bytes").alias("bytes"))
+    blocks = lambda size: F.ceil(size / F.lit(BLOCK_BYTES)).cast("int")
+    plan = (groups.groupBy("bucket").agg(F.max(F.struct("bytes", "root")).alias("main"), F.sum("bytes").alias("bytes"))
+            .select("bucket", F.col("main.root").alias("main"), blocks(F.col("main.bytes")).alias("first"),
+                    blocks(F.col("bytes") - F.col("main.bytes")).alias("rest")))
+    spread = F.xxhash64("node")
+    block = F.when(F.col("root") == F.col("main"), F.pmod(spread, "first")).otherwise(F.col("first") + F.pmod(spread, "rest")).cast("int")
+    cell = lambda low, high, side: F.struct(low.alias("low"), high.alias("high"), F.lit(side).alias("is_left"))
+    here = F.col("block")
+    as_left = F.transform(F.sequence(F.greatest("block", "first"), F.col("first") + F.col("rest") - 1), lambda other: cell(here, other, True))
+    as_right = F.when(here >= F.col("first"), F.transform(F.sequence(F.lit(0), here), lambda other: cell(other, here, False)))
+    cells = (active.join(plan, "bucket").withColumn("block", block)
+             .select("bucket", "node", "root", F.explode(F.concat(as_left, F.coalesce(as_right, F.array().cast(
+                 "array<struct<low:int,high:int,is_left:boolean>>")))).alias("cell"))
+             .select("bucket", "node", "root", "cell.*").join(texts, "node"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        is_left = rows["is_left"].to_numpy()
+        roots = rows["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        pairs = joining_pairs(rows["text"].combine_chunks(), roots, np.flatnonzero(is_left), np.flatnonzero(~is_left), rarity.value)
+        nodes = rows["node"]
+        return pa.table({name: nodes.take(pa.array([pair[side] for pair in pairs], pa.int64())) for side, name in enumerate("ab")})
+
+    return cells.groupBy("bucket", "low", "high").applyInArrow(compare, "a binary, b binary")
+
+
 def _roots(docs: DataFrame) -> DataFrame:
     """(node, root) of every text of ``docs`` (node, text) that is linked to a different one."""
     spark = docs.sparkSession
@@ -177,12 +245,11 @@ def _roots(docs: DataFrame) -> DataFrame:
     texts = stored(docs.join(samples.select("node"), "node").groupBy("node").agg(F.min("text").alias("text")))
 
     roots = spark.createDataFrame([], "node binary, root binary")
-    found, active, turn = None, rows.withColumn("root", F.col("node")), 0
-    while not active.isEmpty():
-        # The first leader is the bucket's smallest node, which is the same in many bands; later ones differ by band.
-        leaders = MORE_LEADERS ** max(0, turn - 1)
+    found, active = None, rows.withColumn("root", F.col("node"))
+    for turn in range(LEADERS):
+        # The first leader is the bucket's smallest node, which is the same in many bands; the next differs by band.
         rank = F.struct(F.xxhash64("node", "bucket") if turn else F.lit(0), "node", "root")
-        chosen = stored(active.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(leaders))).agg(F.min(rank).alias("a")).select("bucket", "a.node", "a.root"))
+        chosen = stored(active.groupBy("bucket").agg(F.min(rank).alias("a")).select("bucket", "a.node", "a.root"))
         a, b = chosen.alias("a"), active.alias("b")
         pairs = (a.join(b, "bucket").where("a.root <> b.root")
                  .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
@@ -198,8 +265,9 @@ def _roots(docs: DataFrame) -> DataFrame:
         left = stored(left)
         open_buckets = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
         active = stored(left.join(open_buckets, "bucket"))
-        turn += 1
-    return roots
+        if active.isEmpty():
+            return roots
+    return components(found.union(stored(_block_links(active, texts, rarity))))
 
 
 def _nodes(text: str):

@@ -49,6 +49,42 @@ def test_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want))
 
 
+def test_blocks_join_what_all_pairs_join(spark, monkeypatch):
+    """A family of texts around the threshold, cut into many small blocks."""
+    monkeypatch.setattr(nc, "BLOCK_BYTES", 3_000)
+    rng = random.Random(5)
+    base = [f"w{n}" for n in range(60)]
+    texts = []
+    for n in range(90):
+        text = list(base)
+        for _ in range(n % 6):
+            text[rng.randrange(60)] = f"x{rng.random()}"
+        texts.append(" ".join(text))
+    texts = sorted(set(texts))
+    nodes = [n.to_bytes(2, "big") for n in range(len(texts))]
+    flat = np.ones(nc.BUCKETS, np.float32)
+    # Every third text is in one group already.
+    groups = [nodes[0] if n % 3 == 0 else node for n, node in enumerate(nodes)]
+    active = spark.createDataFrame([(1, node, root) for node, root in zip(nodes, groups, strict=True)], "bucket long, node binary, root binary")
+    table = spark.createDataFrame(list(zip(nodes, texts, strict=True)), "node binary, text string")
+    links = [(bytes(r.a), bytes(r.b)) for r in nc._block_links(active, table, spark.sparkContext.broadcast(flat)).collect()]
+
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a)]
+    close = nc.similarities(pa.array([texts[a] for a, _ in pairs]), pa.array([texts[b] for _, b in pairs]), flat) >= 0.8
+    near = {frozenset((nodes[a], nodes[b])) for (a, b), yes in zip(pairs, close, strict=True) if yes}
+    assert links and {frozenset(link) for link in links} <= near
+
+    def joined(edges):
+        root = dict(zip(nodes, groups, strict=True))
+        for a, b in edges:
+            old, new = root[a], root[b]
+            root = {node: new if own == old else own for node, own in root.items()}
+        return {frozenset(n for n in nodes if root[n] == own) for own in root.values()}
+
+    assert 1 < len(joined(links)) < len(joined([]))
+    assert joined(links) == joined(tuple(pair) for pair in near)
+
+
 def test_repeated_rows_and_missing_keys(spark):
     text = " ".join(f"w{n}" for n in range(30))
     docs = spark.createDataFrame([(None, text), (4, text), (4, text), (3, text + " end"), (None, "other text")], "doc_id long, text string")
