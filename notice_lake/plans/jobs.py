@@ -642,11 +642,10 @@ def within_windows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_lifecycle_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Procurement numbers linked to the draft specifications, tenders, awards and
-    contracts that carry them."""
-    from ..operators.enrich import lifecycle_links
+    """Draft specifications with the tender, award and contract that they led to."""
+    from ..operators.enrich import link_lifecycle
 
-    return lifecycle_links(api_collection(spark, folder, PROCUREMENT_FEEDS).notices)
+    return link_lifecycle(api_collection(spark, folder, PROCUREMENT_FEEDS).notices)
 
 
 # --------------------------------------------------------------------------- boards
@@ -789,3 +788,20 @@ def award_price_ratio_job(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.awards import award_price_ratio
 
     return award_price_ratio(collect_tenders_job(spark, folder), collect_awards_job(spark, folder), _runs(spark, folder))
+
+
+def notice_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles, deadlines, budgets and statuses that changed between the runs that delivered a notice."""
+    from ..operators.changes import notice_changes
+
+    return notice_changes(union_notices_job(spark, folder), _runs(spark, folder))
+
+
+def keyword_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For every keyword, the open notices that the current table did not hold before this batch."""
+    from ..operators.changes import keyword_alerts
+    from ..operators.upsert import upsert_notices
+
+    collected = api_collection(spark, folder)
+    runs, current = _runs(spark, folder), read_table(spark, folder, "notice_snapshot")
+    return keyword_alerts(upsert_notices(current, notice_table(collected), runs), collected.notices, read_table(spark, folder, "keywords"))
