@@ -287,7 +287,7 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     nodes = docs.select(node.alias("node"), body.alias("text"))
     roots = _roots(nodes)
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "group_id"]
-    blank = F.length(F.regexp_replace(body, r"[ \t-\r]+", "")) == 0
+    blank = ~body.rlike(r"[^ \t-\r]")
     keys = (docs.where(~blank).select(node.alias("node"), F.col(f"`{key}`").alias("id")).groupBy("node").agg(F.min("id").alias("id"))
             .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     keys = stored(keys)
@@ -308,7 +308,7 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     best = member.groupBy("root").agg(F.min("rank").alias("best"))
     dropped = member.join(best, "root").where("rank.node <> best.node").select("node")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    blank = F.length(F.regexp_replace(body, r"[ \t-\r]+", "")) == 0
+    blank = ~body.rlike(r"[^ \t-\r]")
     order = Window.partitionBy("node").orderBy(F.col("id").asc_nulls_last())
     single = (docs.where(~blank).select(row, node.alias("node"), F.col(f"`{key}`").alias("id"))
               .withColumn("n", F.row_number().over(order)).where("n = 1").join(dropped, "node", "left_anti").select("row.*"))
