@@ -131,7 +131,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     place = F.struct("doc", "part", "start")
 
     paths = texts.mapInArrow(_find_paths, _PATHS.format(kind=kind))
-    met = paths.groupBy("key").count().where("count > 1").select("key")
+    # Written first, so that the join stands by itself and Spark can split a key that holds many paths.
+    met = stored(paths.groupBy("key").count().where("count > 1").select("key"))
     paths = stored(paths.join(met, "key"))
     first = paths.groupBy("key", "path").agg(F.min(F.struct("doc", "part", "start", "windows")).alias("first"))
     first = stored(first)
