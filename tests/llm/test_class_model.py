@@ -61,20 +61,35 @@ def test_scores(spark, monkeypatch):
     both = spark.createDataFrame([(n, t, False) for n, t in one] + [(-9, t, True) for n, t in rows if n % 7 != 2], "doc_id long, text string, old boolean")
     scored = cm.score_texts(both, F.col("old"))
     final = {r.doc_id: r.score for r in scored.where("not old").collect()}
-    rows_in = both.selectExpr("old training", f"translate(coalesce(text, ''), '{cm._UPPER}', '{cm._LOWER}') text")
-    model = cm.fit_classes(rows_in, cm._count_words(rows_in))
-    ends = lambda word: model.steps[_class(model, word), 0] + math.log10(model.texts)
+    rows_in = both.selectExpr("struct(doc_id) row", "old training", f"translate(coalesce(text, ''), '{cm._UPPER}', '{cm._LOWER}') text")
+    texts = rows_in.where("training").count()
+    words = cm.classify_words(rows_in)
+    model = cm.fit_steps(cm.class_paths(rows_in, words, texts), words, texts)
+    member = {r["word"]: r["class"] for r in words.collect()}
+    ends = lambda word: model.steps[member.get(_hash(word), cm.UNSEEN), 0] + math.log10(model.texts)
     start = final[-1] - ends("ano")
     mass = sum(10 ** (final[n] - start - ends(text.split()[1])) for n, text in one if n >= 0)
     mass += 10 ** ends("ano") + 10 ** model.unseen
     assert abs(mass - 1) < 1e-6
 
 
-def _class(model, word):
+def _hash(word):
     import pyarrow as pa
 
-    words = pa.array([word], pa.large_string())
-    return int(model.classes[cm._items(cm.hash_words(words), words, model.frequent)][0])
+    return int(cm.hash_words(pa.array([word], pa.large_string())).view(np.int64)[0])
+
+
+def test_rare_words_get_classes_from_their_own_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(cm, "FREQUENT", 4)
+    monkeypatch.setattr(cm, "COMMON", 6)
+    # Both kinds of rare words end alike; only the words around them tell them apart.
+    things, acts = [f"thing{n}xx" for n in range(40)], [f"act{n}xx" for n in range(40)]
+    rng = random.Random(3)
+    old = [(n, " ".join(f"the {rng.choice(things)} will {rng.choice(acts)}" for _ in range(12)), True) for n in range(60)]
+    new = [(100 + n, f"the {things[n]} will {acts[n]}", False) for n in range(40)] + [(200 + n, f"the {acts[n]} will {things[n]}", False) for n in range(40)]
+    docs = spark.createDataFrame(old + new, "doc_id long, text string, old boolean")
+    got = {r.doc_id: r for r in cm.score_texts(docs, F.col("old")).collect()}
+    assert all(got[100 + n].n_known == 5 and got[100 + n].score > got[200 + n].score + 1 for n in range(40))
 
 
 def test_nothing_to_learn_from(spark):
