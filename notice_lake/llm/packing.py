@@ -9,16 +9,21 @@ is lost. Each task packs its own documents, in groups of bounded size; nothing i
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from notice_lake.llm.byte_pieces import SPLIT_PATTERN, default_rank_file, read_ranks
+from notice_lake.llm.shared import stored
 from notice_lake.llm.words import text_slices
+from notice_lake.session import ship_package
 
 #: Tokens that a task gathers before it packs them: a bound on its memory.
 GROUP_TOKENS = 3_000_000
@@ -144,6 +149,55 @@ def pack_documents(docs: DataFrame, rank_file: str, length: int = 2048, key: str
     return source.mapInArrow(run, PACKED)
 
 
+def _segment_lengths(ends: pa.ListArray) -> np.ndarray:
+    """For every row its number of pieces, followed by their lengths."""
+    counts, flat = ends.value_lengths().to_numpy(), ends.flatten().to_numpy()
+    first = np.cumsum(counts) - counts
+    before = np.concatenate(([0], flat[:-1]))
+    before[first] = 0
+    return np.insert(flat - before, first, counts)
+
+
+def write_packed(packed: DataFrame, folder: str) -> DataFrame:
+    """The rows of :func:`pack_documents` as binary files in ``folder``, and one row per file written.
+
+    ``folder`` is an absolute path or a URI that all executors reach. A partition with rows gives three files of
+    little-endian 32-bit integers with its rows in the same order: ``tokens`` and ``positions`` hold a row's full
+    length each, and ``lengths`` its number of pieces followed by their lengths. The result tells each file's
+    ``partition``, ``kind``, ``path``, ``n_rows`` and ``n_values``. Every attempt of a task writes files of its own,
+    and only those of the attempt that counted are listed; existing files are never changed.
+    """
+    ship_package(packed.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context = TaskContext.get()
+        partition = context.partitionId() if context else 0
+        store, root = fs.FileSystem.from_uri(folder)
+        kinds = ["tokens", "positions", "lengths"]
+        name = f"part-{partition:05d}-{uuid.uuid4().hex}"
+        rows, values = 0, [0, 0, 0]
+        with ExitStack() as stack:
+            files: list[pa.NativeFile] = []
+            for batch in batches:
+                if not len(batch):
+                    continue
+                if not files:
+                    store.create_dir(root, recursive=True)
+                    files = [stack.enter_context(store.open_output_stream(f"{root}/{name}.{kind}")) for kind in kinds]
+                parts = [batch["token_ids"].flatten().to_numpy(), batch["positions"].flatten().to_numpy(), _segment_lengths(batch["segment_ends"])]
+                for n, part in enumerate(parts):
+                    files[n].write(part.astype("<i4").tobytes())
+                    values[n] += len(part)
+                rows += len(batch)
+        if rows:
+            paths = [f"{folder.rstrip('/')}/{name}.{kind}" for kind in kinds]
+            yield pa.RecordBatch.from_arrays([pa.array([partition] * 3, pa.int32()), pa.array(kinds), pa.array(paths), pa.array([rows] * 3), pa.array(values)],
+                                             ["partition", "kind", "path", "n_rows", "n_values"])
+
+    source = packed.select("token_ids", "positions", "segment_ends")
+    return stored(source.mapInArrow(run, "partition int, kind string, path string, n_rows long, n_values long"))
+
+
 def packed_rows(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
     """All documents as packed rows of 2,048 token ids."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

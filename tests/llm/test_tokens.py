@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 
 from notice_lake.llm.byte_pieces import SPLIT_PATTERN, default_rank_file, encode_decode, read_ranks
-from notice_lake.llm.packing import best_fit, pack_documents
+from notice_lake.llm.packing import best_fit, pack_documents, write_packed
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -70,3 +70,28 @@ def test_packed_rows_hold_every_document(spark, coder):
             start = end
     for n, text in enumerate(TEXTS):
         assert [t for _, ids in sorted(parts[n].items()) for t in ids] == [*coder.encode_ordinary(text or ""), 50256]
+
+
+def test_packed_files_hold_every_row(spark, tmp_path):
+    docs = spark.createDataFrame([(n, "word " * (n * 7 % 90)) for n in range(60)], "doc_id long, text string").repartition(3)
+    packed = pack_documents(docs, default_rank_file(), length=64).localCheckpoint()
+    want = sorted((r.token_ids, r.positions, r.segment_ends) for r in packed.collect())
+    first = write_packed(packed, f"{tmp_path}/rows").collect()
+    # Writing again adds files and leaves the first ones as they are.
+    again = write_packed(packed, f"{tmp_path}/rows").collect()
+    assert not {r.path for r in first} & {r.path for r in again}
+    for files in (first, again):
+        got = []
+        for part in {r.partition for r in files}:
+            own = {r.kind: r for r in files if r.partition == part}
+            data = {kind: np.fromfile(r.path, "<i4") for kind, r in own.items()}
+            assert all(len(data[kind]) == r.n_values for kind, r in own.items())
+            lengths = data["lengths"].tolist()
+            tokens, positions = (data[kind].reshape(own[kind].n_rows, 64).tolist() for kind in ("tokens", "positions"))
+            for row, places in zip(tokens, positions, strict=True):
+                count = lengths.pop(0)
+                got.append((row, places, np.cumsum(lengths[:count]).tolist()))
+                del lengths[:count]
+            assert not lengths
+        assert sorted(got) == want
+    assert write_packed(packed.limit(0), f"{tmp_path}/none").count() == 0
