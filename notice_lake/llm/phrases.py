@@ -40,8 +40,10 @@ SAMPLE_SHARE, SAMPLE_COUNT = 8, 2
 #: A phrase goes if a longer one around it has at least this percentage of its occurrences.
 COVERED_PERCENT = 80
 TOP = 2000
-#: Bits of a phrase table: so many per phrase, within these bounds (32 MB at most).
-BITS_EACH, FEWEST_BITS, MOST_BITS = 64, 1 << 16, 1 << 28
+#: Bits of a phrase table: so many per phrase, within these bounds (16 MB at most).
+BITS_EACH, FEWEST_BITS, MOST_BITS = 64, 1 << 16, 1 << 27
+#: Bytes of text that a task turns into phrases at a time; one text is never cut.
+SLICE_BYTES = 2_000_000
 
 # What each byte is: part of a word, white space within a piece, or an end of the piece.
 _ROLE = np.zeros(256, np.uint8)
@@ -80,12 +82,14 @@ def piece_words(texts: pa.Array) -> Words:
     inside = role == 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1] | opens[1:]
+    closes = inside.copy()
+    closes[:-1] &= ~inside[1:] | opens[1:]
     at = np.flatnonzero(begins)
-    ends = np.append((np.cumsum(inside) - 1)[at], int(inside.sum())).astype(np.int64)
+    ends = np.concatenate(([0], np.cumsum(np.flatnonzero(closes) + 1 - at)))
     words = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(_LOWER[data[inside]]))
     coded = words.dictionary_encode()
     # A text that starts inside the data closes the piece before it.
-    piece = np.cumsum((role == 2) | opens)[at]
+    piece = np.searchsorted(np.flatnonzero((role == 2) | opens), at, side="right")
     return Words(coded.indices.to_numpy(), coded.dictionary, piece, np.searchsorted(offsets - first, at, side="right") - 1)
 
 
@@ -98,7 +102,7 @@ def _contains(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
 
 
 def phrase_table(phrases: DataFrame) -> np.ndarray:
-    """Bit table of the column ``hash``, built in Spark; only its words of 64 bits, at most 32 MB, reach the driver."""
+    """Bit table of the column ``hash``, built in Spark; only its words of 64 bits, at most 16 MB, reach the driver."""
     wanted = BITS_EACH * phrases.count()
     bits = FEWEST_BITS
     while bits < min(wanted, MOST_BITS):
@@ -188,7 +192,7 @@ def count_phrases(texts: DataFrame, plan: Pass) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = [None if t is None else t.value for t in (plan.proposed, plan.added, plan.named)]
         for whole in batches:
-            for batch in text_slices(whole, "text"):
+            for batch in text_slices(whole, "text", SLICE_BYTES):
                 yield from _counted(batch, plan, tables)
 
     return texts.mapInArrow(run, _COUNTS).groupBy("hash", "lang", "phrase", "words").agg(F.sum("count").alias("count"))
