@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -355,12 +355,19 @@ def personal_spans(docs: DataFrame, model: Recognizer | None = None, text: str =
     return source.mapInArrow(run, schema)
 
 
-def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+def span_digests(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """Per document: spans of the fixed patterns, counted by kind and as a digest, and all spans as text."""
-    found = personal_spans(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    found = personal_spans(docs.select(key, "text"))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    def listed(spans: str):
+    def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("pattern_spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed("pattern_spans").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    return found.select(key, *map(number, KINDS), F.sha2(listed("pattern_spans").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document."""
+    return span_digests(spark.read.parquet(f"{folder}/documents.parquet"))

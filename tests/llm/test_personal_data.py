@@ -3,10 +3,11 @@
 All addresses and numbers are made up for the test.
 """
 
+import hashlib
 import random
 import re
 
-from notice_lake.llm.personal_data import KINDS, fit_recognizer, labelled_lines, luhn, pattern_spans, personal_spans, text_spans
+from notice_lake.llm.personal_data import KINDS, fit_recognizer, labelled_lines, luhn, pattern_spans, personal_spans, span_digests, text_spans
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -61,3 +62,11 @@ def test_whole_tables(spark):
     assert got == [(0, [], []), (1, [(5, "email", 22)], [(5, "email", 22)]), (2, [], []), (3, [], []), (5, both[1:], both), (5, both[1:], both),
                    (6, [], [(start, "phone", len(long) - 7)])]
     assert personal_spans(table.limit(0)).count() == 0
+
+
+def test_digests(spark):
+    table = spark.createDataFrame([(1, "a@b.example.org 10.0.0.1 +1 (202) 555-0143 or (202) 555-0144"), (2, None)], "doc_id int, text string")
+    first, second = sorted(tuple(r) for r in span_digests(table).collect())
+    base = "email:0:15,ip:16:24,phone:25:42"
+    assert first == (1, 1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), base + ",phone:46:60")
+    assert second == (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
