@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ..schemas import JSON_FEEDS, PAGE_KEY, PROCUREMENT_FEEDS, XML_FEEDS
 from ..session import durable, ship_package
+from .json_parse import parse_json_batches
 from .xml_parse import parse_xml_batches
 
 ITEM = T.StructType(
@@ -62,73 +63,17 @@ def parse_xml_pages(pages: DataFrame) -> DataFrame:
     return selected.mapInArrow(parse_xml_batches, schema)
 
 
-_STRICT = (
-    "jsonArray array<map<string,string>>, data array<map<string,string>>, code string, msg string, "
-    "matchCount string, totalCount string, _corrupt_record string"
-)
-_LOOSE = (
-    "jsonArray string, data string, code string, msg string, matchCount string, totalCount string, "
-    "_corrupt_record string"
-)
-
-
 def parse_json_pages(pages: DataFrame) -> DataFrame:
-    """Parse JSON bodies (program, subsidy, startup) into page rows, on the JVM.
+    """Parse JSON bodies (program, subsidy, startup) into page rows.
 
     Program pages carry ``jsonArray``; subsidy and startup pages carry ``data`` with
     ``matchCount`` or ``totalCount``, and a subsidy ``code`` below 0 is an API error. Every
-    item becomes a map of its keys to their values as text (JSON null stays null, numbers in
-    their shortest form, nested values as compact JSON).
+    item becomes a map of its keys to their values as text (see :mod:`.json_parse`).
     """
-    df = pages.select(*_meta(pages), F.col("body").cast("string").alias("_text"))
-    df = df.withColumn("_env", F.from_json("_text", _STRICT))
-    strict_ok = F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()
-    # A type mismatch (an object where an array belongs) also marks a record corrupt; a
-    # second, all-text parse, run only for those rows, tells valid documents from broken ones.
-    df = df.withColumn("_loose", F.when(F.col("_text").isNotNull() & ~strict_ok, F.from_json("_text", _LOOSE)))
-    loose_ok = F.col("_loose").isNotNull() & F.col("_loose._corrupt_record").isNull()
-    # The reader stops after the first value. Text that follows it can't be valid both as part of a list
-    # and as part of an object.
-    whole = [F.try_parse_json(F.concat(F.lit(a), "_text", F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
-    parsed = whole[0] & whole[1] & (strict_ok | loose_ok | F.ltrim("_text").startswith("["))
-
-    def env(name: str) -> Column:
-        return F.when(strict_ok, F.col(f"_env.{name}")).otherwise(F.col(f"_loose.{name}"))
-
-    def items_of(name: str) -> Column:
-        loose_text = F.col(f"_loose.{name}")
-        per_element = F.transform(
-            F.from_json(loose_text, "array<string>"), lambda e: F.from_json(e, "map<string,string>")
-        )
-        return F.when(strict_ok, F.col(f"_env.{name}")).otherwise(
-            F.when(F.ltrim(loose_text).startswith("["), per_element)
-        )
-
-    feed = F.col("feed")
-    maps = F.coalesce(
-        F.when(feed == "program", items_of("jsonArray")).otherwise(items_of("data")),
-        F.array().cast("array<map<string,string>>"),
-    )
-    code = env("code")
-    api_error = (feed == "subsidy") & (code.try_cast("double") < 0)
-    total_text = (
-        F.when(feed == "program", F.get(maps, 0).getItem("totCnt"))
-        .when(feed == "subsidy", env("matchCount"))
-        .otherwise(env("totalCount"))
-    )
-    total = F.coalesce(total_text.try_cast("double").try_cast("long"), F.lit(0).cast("long"))
-    items = F.transform(
-        maps,
-        lambda m: F.struct(m.alias("fields"), F.lit(None).cast(ITEM["lists"].dataType).alias("lists")),
-    )
-    return df.select(
-        *META,
-        parsed.alias("parsed"),
-        F.when(parsed & api_error, code).alias("api_code"),
-        F.when(parsed & api_error, env("msg")).alias("api_message"),
-        F.when(parsed, total).alias("total_count"),
-        F.when(parsed, items).alias("items"),
-    )
+    ship_package(pages.sparkSession)
+    selected = pages.select(*_meta(pages), "body")
+    schema = T.StructType([f for f in selected.schema.fields if f.name != "body"] + PARSED_FIELDS)
+    return selected.mapInArrow(parse_json_batches, schema)
 
 
 def with_outcome(pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from notice_lake.operators.boards import cut_board_chains
+from notice_lake.sources.json_parse import parse_json_page
 from notice_lake.sources.pages import META, parse_json_pages
 
 BODIES = {
@@ -27,6 +28,23 @@ def test_json_bodies(spark):
     assert got == list(BODIES.values())
 
 
+def test_values_as_text():
+    body = b'{"data": [{"a": 10000000000.0, "b": 0.00001, "c": 12.50, "d": 123456789012345678901234567890, "e": 1, "e": "last", "f": null, "g": true, "h": {"x": [1.0, "\xea\xb0\x80"]}, "i": " kept "}], "totalCount": 7}'
+    parsed, _, _, total, items = parse_json_page("startup", body)
+    assert parsed and total == 7
+    assert dict(items[0]["fields"]) == {
+        "a": "10000000000", "b": "0.00001", "c": "12.5", "d": "123456789012345678901234567890", "e": "last", "f": None, "g": "true",
+        "h": '{"x":[1,"가"]}', "i": " kept "}
+
+
+def test_odd_documents():
+    assert parse_json_page("subsidy", b'{"code": -4, "msg": "no key", "data": []}')[:4] == (True, "-4", "no key", 0)
+    assert parse_json_page("program", b'{"jsonArray": {"a": 1}}') == (True, None, None, 0, [])
+    assert parse_json_page("program", b'{"jsonArray": [NaN]}')[0] is False
+    assert parse_json_page("program", b"[" * 100_000)[0] is False
+    assert parse_json_page("startup", None)[0] is False
+
+
 def test_board_without_pagination_needs_one_page(spark):
     status = spark.createDataFrame(
         [("one", "s", 1, "ok", None, 3, True), ("many", "t", 1, "ok", None, 3, False)],
