@@ -4,8 +4,9 @@
 
 INPUT_FOLDER holds ``raw_pages``, ``runs`` and ``sites`` as Parquet. Without ``--feed`` all
 nine feeds run; with it, only that feed's runs (``board`` for the HTML boards). Outputs
-are ``notices``, ``rejects`` and ``run_summary`` partitioned by ``run_id`` (a rerun
-replaces only its runs), and ``feed_health`` for the whole job.
+are ``notices``, ``rejects`` and ``run_summary`` per run, and ``feed_health`` for the whole
+job. They are read back with :func:`notice_lake.plans.outputs.published`; a rerun replaces only
+its runs.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from .plans.boards import collect_boards
 from .plans.collect import collect_feed
-from .plans.pipeline import build_notices, write_outputs, write_run_outputs
+from .plans.outputs import publish
+from .plans.pipeline import build_notices, write_outputs
 from .schemas import API_FEEDS, NOTICE_COLUMNS
 from .sources.tables import read_table
 
@@ -36,23 +39,11 @@ def main(argv: list[str] | None = None) -> None:
     runs = read_table(spark, args.input, "runs")
     sites = read_table(spark, args.input, "sites")
     if args.feed is None:
-        write_outputs(build_notices(raw, runs, sites), args.output)
-    elif args.feed == "board":
-        boards = collect_boards(raw, runs, sites)
-        write_run_outputs(
-            args.output,
-            notices=boards.notices.select("run_id", *NOTICE_COLUMNS),
-            rejects=boards.rejects,
-            run_summary=boards.summary,
-        )
-    else:
-        feed = collect_feed(raw, runs, args.feed)
-        write_run_outputs(
-            args.output,
-            notices=feed.notices.select("run_id", *NOTICE_COLUMNS),
-            rejects=feed.rejects,
-            run_summary=feed.summary,
-        )
+        write_outputs(build_notices(raw, runs, sites), runs, args.output)
+        return
+    found = collect_boards(raw, runs, sites) if args.feed == "board" else collect_feed(raw, runs, args.feed)
+    tables = {"notices": found.notices.select("run_id", *NOTICE_COLUMNS), "rejects": found.rejects, "run_summary": found.summary}
+    publish(args.output, runs.where(F.col("feed") == args.feed), tables)
 
 
 if __name__ == "__main__":

@@ -90,3 +90,29 @@ def resolved(raw: Column, regex: Column, template: Column, base: Column, list_ur
     """Struct (link, link_ok); rows whose script link can't be rewritten have no link and are not ok."""
     ship_package()
     return _resolved(raw, regex, template, base, list_url)
+
+
+@lru_cache(maxsize=1024)
+def _id_pattern(regex: str | None) -> re.Pattern | None:
+    try:
+        return re.compile(regex) if regex else None
+    except re.error:
+        return None
+
+
+def id_in_link(link: str | None, regex: str | None) -> str | None:
+    """What the pattern's first group finds in a link, or its whole match if it has none; None if that is nothing."""
+    pattern = _id_pattern(regex)
+    found = pattern.search(link) if pattern and link else None
+    return (found[1] if pattern.groups else found[0]) or None if found else None
+
+
+@F.pandas_udf(T.StringType())
+def _link_id(links: pd.Series, regexes: pd.Series) -> pd.Series:
+    return pd.Series(list(map(id_in_link, links, regexes)), dtype=object)
+
+
+def link_id(link: Column | str, regex: Column | str) -> Column:
+    """Column form of :func:`id_in_link`."""
+    ship_package()
+    return _link_id(link, regex)

@@ -24,8 +24,7 @@ from ..functions.dates import label_status, normalize_date
 from ..functions.strings import PY_WHITESPACE, strip
 from ..functions.web import decode_text, resolved
 from ..session import ship_package
-from ..functions.amounts import first_number
-from ..sources.html_rows import ROW_TYPE, detail_batches, extract_batches
+from ..sources.html_rows import ROW_TYPE, extract_batches
 from .sites import validate_sites
 
 BOARD = "board"
@@ -41,6 +40,13 @@ def valid_sites(sites: DataFrame) -> DataFrame:
     return checked.withColumn("_n", F.row_number().over(first)).filter("_n = 1").drop("_n", "valid", "violations")
 
 
+def only_valid_sites(sites: DataFrame) -> DataFrame:
+    """Valid site configurations whose ``source_key`` no other valid one shares, so that pages have one reading."""
+    checked = validate_sites(sites).filter("valid")
+    same = Window.partitionBy("source_key")
+    return checked.withColumn("_n", F.count("*").over(same)).filter("_n = 1").drop("_n", "valid", "violations")
+
+
 def board_pages(raw_pages: DataFrame) -> DataFrame:
     """The copy of every landed board page fetched last (ties: longer response time,
     higher status, then the body's hash, so the choice never depends on partitioning)."""
@@ -100,43 +106,6 @@ def board_rows(decoded: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def json_board_rows(decoded: DataFrame, specs: DataFrame) -> DataFrame:
-    """Rows of boards that answer with JSON lists, in the shape of :func:`board_rows`.
-
-    ``specs`` has one row per such site: ``source_key``, ``list_path`` (a JSON path to the
-    array of rows, such as ``$.data.list``), and the keys of the title, posting date and
-    link inside each row. Everything runs on the JVM: the body is parsed once as a
-    variant, the per-site path selects the array, and each element's values are read as
-    text. A body that is not JSON, or has no array at the path, gives no rows; rows with
-    an empty title are left out, as in HTML lists.
-    """
-    cfg = specs.select("source_key", "list_path", "title_key", "date_key", "link_key")
-    pages = decoded.select("run_id", "source_key", "page_no", "text").join(cfg, "source_key", "inner")
-    parsed = pages.withColumn(
-        "_items", F.try_variant_get(F.try_parse_json("text"), F.col("list_path"), "array<variant>")
-    )
-    rows = parsed.select(
-        "run_id", "source_key", "page_no", "title_key", "date_key", "link_key",
-        F.posexplode("_items").alias("row_pos", "_it"),
-    )
-
-    def value(key: str) -> Column:
-        path = F.concat(F.lit('$["'), F.replace(F.col(key), F.lit('"'), F.lit('\\"')), F.lit('"]'))
-        return F.try_variant_get(F.col("_it"), path, "string")
-
-    title = strip(F.coalesce(value("title_key"), F.lit("")))
-    out = rows.select(
-        "run_id",
-        "source_key",
-        "page_no",
-        F.col("row_pos").cast("int").alias("row_pos"),
-        title.alias("title"),
-        strip(F.coalesce(value("date_key"), F.lit(""))).alias("date_text"),
-        F.coalesce(value("link_key"), F.lit("")).alias("raw_link"),
-    )
-    return out.filter(F.col("title") != "")
-
-
 def _row_struct() -> T.StructType:
     names = [ROW_TYPE.field(i).name for i in range(ROW_TYPE.num_fields)]
     types = {"row_pos": T.IntegerType()}
@@ -187,33 +156,6 @@ def fingerprint_keys(notices: DataFrame, source_key: str) -> DataFrame:
     )
 
 
-def stable_keys(rows: DataFrame, patterns: DataFrame | None = None) -> DataFrame:
-    """Key each resolved board row by the id its link carries, falling back to the
-    fingerprint.
-
-    ``patterns`` holds ``source_key`` and ``key_pattern`` (a Java regex whose group 1 is the
-    id); sites without one use :data:`DEFAULT_KEY_PATTERN`.
-    """
-    if patterns is None:
-        with_pattern = rows.withColumn("key_pattern", F.lit(DEFAULT_KEY_PATTERN))
-    else:
-        p = patterns.select("source_key", "key_pattern")
-        with_pattern = rows.join(p, "source_key", "left").withColumn(
-            "key_pattern", F.coalesce(F.col("key_pattern"), F.lit(DEFAULT_KEY_PATTERN))
-        )
-    link_id = F.expr("regexp_extract(coalesce(link, ''), key_pattern, 1)")
-    key = F.when(
-        link_id != "", F.concat(F.lit("SCR-"), F.col("source_key"), F.lit("-id-"), link_id)
-    ).otherwise(fingerprint_key(F.col("source_key"), F.col("title"), F.col("link")))
-    return with_pattern.withColumn("link_id", F.when(link_id != "", link_id)).withColumn("bid_no", key).drop(
-        "key_pattern"
-    )
-
-
-# The id parameter most boards put in their detail links (nttId=, idx=, seq=, no=, id=).
-DEFAULT_KEY_PATTERN = r"[?&](?:nttId|bbsIdx|idx|seq|no|id)=([^&#]+)"
-
-
 def row_flags(rows: DataFrame, runs: DataFrame, sites: DataFrame) -> DataFrame:
     """Rows with their run's settings, posting date and why they do or do not survive:
     ``kept`` is false for undated rows of sites that skip them, rows older than the run's
@@ -374,68 +316,3 @@ def board_page_coverage(runs: DataFrame, sites: DataFrame, raw_pages: DataFrame)
         (~is_get & F.col("post_json")).alias("json"),
     )
     return out.join(landed, ["run_id", "page_no"], "left").withColumn("landed", F.coalesce("landed", F.lit(False)))
-
-
-DETAIL_SELECTORS = ["content_selector", "budget_selector", "deadline_selector", "file_selector"]
-
-
-def enrich_from_pages(notices: DataFrame, raw_pages: DataFrame, sites: DataFrame, detail_specs: DataFrame) -> DataFrame:
-    """Board notices completed from their landed detail pages.
-
-    A detail page is a landed board response whose ``request_url`` is the notice's link
-    (the copy fetched last, answered with status 200). ``detail_specs`` names, per site,
-    the selectors of the content, the budget, the deadline and the file links. Content
-    replaces an empty one; the budget is the first number of its text; the deadline
-    becomes ``end_date`` by the six date patterns; files become attachments with links
-    made absolute. A notice without a usable detail page keeps its list-row values.
-    """
-    ship_package(notices.sparkSession)
-    answered = raw_pages.filter(
-        (F.col("feed") == BOARD) & (F.col("http_status") == 200) & F.col("body").isNotNull()
-    )
-    latest = Window.partitionBy("source_key", "request_url").orderBy(F.col("fetched_at").desc(), F.col("elapsed_ms").desc())
-    details = answered.withColumn("_n", F.row_number().over(latest)).filter("_n = 1").drop("_n")
-    enc = sites.select("source_key", F.col("encoding").alias("_site_encoding"))
-    details = details.join(enc, "source_key", "left").withColumn(
-        "charset", page_charset(F.col("_site_encoding"), F.col("content_type"))
-    )
-    pages = details.select(
-        "source_key", F.col("request_url").alias("_url"), decode_text("body", "charset").alias("text")
-    ).join(detail_specs.select("source_key", *DETAIL_SELECTORS), "source_key", "inner").join(
-        sites.select("source_key", "link_base", "list_url"), "source_key", "left"
-    )
-    schema = T.StructType(
-        [pages.schema["source_key"], pages.schema["_url"]]
-        + [
-            T.StructField(
-                "detail",
-                T.StructType(
-                    [
-                        T.StructField("content", T.StringType()),
-                        T.StructField("budget_text", T.StringType()),
-                        T.StructField("deadline_text", T.StringType()),
-                        T.StructField("files", T.ArrayType(T.StructType(
-                            [T.StructField("name", T.StringType()), T.StructField("url", T.StringType())]
-                        ))),
-                    ]
-                ),
-            )
-        ]
-    )
-    parsed = pages.select("source_key", "_url", "text", *DETAIL_SELECTORS, "link_base", "list_url").mapInArrow(
-        detail_batches, schema
-    )
-    files = F.col("detail.files")
-    keyed = notices.join(
-        parsed, (notices["source_key"] == parsed["source_key"]) & (F.col("url") == F.col("_url")), "left"
-    ).drop(parsed["source_key"])
-    found = F.col("detail").isNotNull()
-    filled = {
-        "content": F.when(
-            found & (F.coalesce(F.col("content"), F.lit("")) == ""), F.coalesce(F.col("detail.content"), F.lit(""))
-        ).otherwise(F.col("content")),
-        "budget": F.coalesce(first_number(F.col("detail.budget_text")), F.col("budget")),
-        "end_date": F.coalesce(normalize_date(F.col("detail.deadline_text")), F.col("end_date")),
-        "attachments": F.when(found & (F.size(files) > 0), files).otherwise(F.col("attachments")),
-    }
-    return keyed.select(*[filled.get(c, F.col(c)).alias(c) for c in notices.columns])

@@ -16,13 +16,14 @@ from ..operators.boards import (
     board_rows,
     cut_board_chains,
     decode_pages,
-    json_board_rows,
     resolve_links,
     row_flags,
-    valid_sites,
+    only_valid_sites,
 )
 from ..operators.dedup import dedup_first
+from ..operators.listings import answered
 from ..schemas import NOTICE_COLUMNS
+from ..session import durable
 
 
 @dataclass
@@ -36,31 +37,26 @@ class BoardRuns:
     summary: DataFrame  # one row per board run
 
 
-def collect_boards(
-    raw_pages: DataFrame, runs: DataFrame, sites: DataFrame, json_specs: DataFrame | None = None
-) -> BoardRuns:
+def collect_boards(raw_pages: DataFrame, runs: DataFrame, sites: DataFrame) -> BoardRuns:
     """The board job over all sites and runs at once.
 
-    Pages of sites that fail validation, or of runs not in ``runs``, give nothing; the
-    remaining sites run as usual. Sites named in ``json_specs`` answer with JSON lists
-    (see :func:`notice_lake.operators.boards.json_board_rows`); the rest with HTML.
+    Pages of sites that fail validation, of a ``source_key`` that several valid sites share, or of runs not in
+    ``runs`` give nothing; the remaining sites run as usual. A page counts by its last answered copy, even if a
+    later attempt failed.
     """
-    good_sites = valid_sites(sites)
+    good_sites = only_valid_sites(sites)
     board_runs = runs.filter(F.col("feed") == BOARD)
-    run_keys = board_runs.select("run_id", F.col("source_key").alias("_run_key"))
-    landed = raw_pages.filter(F.col("feed") == BOARD).join(run_keys, "run_id", "inner")
-    landed = landed.filter(F.col("source_key") == F.col("_run_key")).drop("_run_key")
-    decoded = decode_pages(landed, good_sites)
-    if json_specs is None:
-        extracted = board_rows(decoded, good_sites)
-    else:
-        json_keys = json_specs.select("source_key")
-        html_sites = good_sites.join(json_keys, "source_key", "left_anti")
-        json_rows = json_board_rows(decoded.join(good_sites.select("source_key"), "source_key", "left_semi"), json_specs)
-        extracted = board_rows(decoded, html_sites).unionByName(json_rows)
+    landed = raw_pages.filter(F.col("feed") == BOARD).join(board_runs.select("run_id", "source_key"), ["run_id", "source_key"], "left_semi")
+    usable = answered(landed)
+    failed = landed.join(usable.select("run_id", "page_no"), ["run_id", "page_no"], "left_anti")
+    # Every branch below reads the extracted rows, so pages are parsed once.
+    extracted = durable(board_rows(decode_pages(usable, good_sites), good_sites))
     rows = resolve_links(extracted, good_sites)
     flagged = row_flags(rows, board_runs, good_sites)
-    chains = cut_board_chains(board_page_status(board_pages(landed), board_runs, good_sites), flagged)
+    status = board_page_status(board_pages(usable.unionByName(failed)), board_runs, good_sites)
+    # A board without further pages needs only its first one.
+    status = status.filter(~F.col("single") | (F.col("page_no") == 1) | (F.col("outcome") == "ok"))
+    chains = cut_board_chains(status, flagged)
     counted = chains.filter("counted").select("run_id", "page_no")
     kept_rows = flagged.join(counted, ["run_id", "page_no"], "left_semi")
     mapped = board_notices(kept_rows).withColumns(
@@ -80,35 +76,42 @@ def collect_boards(
         F.array(F.lit("link")).alias("reasons"),
         F.to_json(F.struct("title", "date_text", "raw_link")).alias("payload"),
     )
-    summary = board_summary(board_runs, good_sites, chains, mapped, notices)
+    summary = board_summary(board_runs, good_sites, landed, chains, mapped, notices)
     return BoardRuns(chains, flagged, notices, rejects, summary)
 
 
 def board_summary(
-    board_runs: DataFrame, sites: DataFrame, chains: DataFrame, fetched: DataFrame, notices: DataFrame
+    board_runs: DataFrame, sites: DataFrame, landed: DataFrame, chains: DataFrame, fetched: DataFrame, notices: DataFrame
 ) -> DataFrame:
-    """One row per board run of a valid site, in the shape of the API runs' summary."""
-    times = chains.groupBy("run_id").agg(
+    """One row per board run, in the shape of the API runs' summary.
+
+    A run whose ``source_key`` has no valid site, or several, counts nothing and says so in ``errors``.
+    """
+    times = landed.groupBy("run_id").agg(
         F.max("fetched_at").alias("collected_at"),
         F.min(F.col("fetched_at") - F.make_dt_interval(secs=F.col("elapsed_ms") / 1000.0)).alias("_start"),
+    )
+    pages = chains.groupBy("run_id").agg(
         F.count_if("counted").alias("pages_processed"),
         F.max("fail_message").alias("_fail"),
         F.max("fail_at").alias("_fail_at"),
+        F.lit(True).alias("_landed"),
     )
     fetched_counts = fetched.groupBy("run_id").agg(F.count(F.lit(1)).alias("total_fetched"))
     kept_counts = notices.groupBy("run_id").agg(F.count(F.lit(1)).alias("total_after_dedup"))
     names = sites.select("source_key", F.col("name").alias("source"))
-    out = board_runs.select("run_id", "source_key").join(names, "source_key", "inner")
-    for part in (times, fetched_counts, kept_counts):
+    out = board_runs.select("run_id", "source_key").join(names, "source_key", "left")
+    for part in (times, pages, fetched_counts, kept_counts):
         out = out.join(part, "run_id", "left")
     duration = F.greatest(
         F.lit(0.0), F.round(F.unix_micros("collected_at") / 1e6 - F.unix_micros("_start") / 1e6, 2)
     )
-    errors = F.when(
-        F.col("_fail").isNotNull(),
-        F.array(F.concat(F.lit("page "), F.col("_fail_at").cast("string"), F.lit(": "), F.col("_fail"))),
+    error = (
+        F.when(F.col("source").isNull(), F.concat(F.lit("not exactly one valid site for "), F.coalesce("source_key", F.lit("this run"))))
+        .when(F.col("_landed").isNull(), "page 1: missing page")
+        .when(F.col("_fail").isNotNull(), F.concat(F.lit("page "), F.col("_fail_at").cast("string"), F.lit(": "), F.col("_fail")))
     )
-    errs = F.coalesce(errors, F.array().cast("array<string>"))
+    errors = F.array_compact(F.array(error))
     return out.select(
         "run_id",
         "source",
@@ -117,8 +120,8 @@ def board_summary(
         F.coalesce("total_fetched", F.lit(0)).cast("long").alias("total_fetched"),
         F.coalesce("total_after_dedup", F.lit(0)).cast("long").alias("total_after_dedup"),
         F.coalesce("pages_processed", F.lit(0)).cast("long").alias("pages_processed"),
-        errs.alias("errors"),
-        ((F.size(errs) > 0) | F.col("collected_at").isNull()).alias("is_partial"),
+        errors.alias("errors"),
+        (F.size(errors) > 0).alias("is_partial"),
     )
 
 

@@ -250,14 +250,10 @@ def run_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Procurement items whose amounts do not convert, with reasons and the item as JSON."""
-    items = unpacked_items(spark, folder, PROCUREMENT_FEEDS).withColumn(
-        "as_of", F.lit(None).cast("timestamp_ntz")
-    )
-    bad = map_all(items, PROCUREMENT_FEEDS, carry=["feed", "fields"]).filter(F.size("reasons") > 0)
-    payload = F.to_json(F.map_from_entries(F.array_sort(F.map_entries(F.col("fields")))))
-    return bad.select(
-        "run_id", "feed", "bid_type", "window_start", "page_no", "item_pos",
-        F.lit("convert").alias("stage"), "reasons", payload.alias("payload"),
+    from ..operators.rejects import amount_rejects
+
+    return amount_rejects(_raw(spark, folder)).select(
+        "run_id", "feed", "bid_type", "window_start", "page_no", "item_pos", F.lit("convert").alias("stage"), "reasons", "payload"
     )
 
 
@@ -707,15 +703,6 @@ def board_notices_job(spark: SparkSession, folder: str) -> DataFrame:
     return board_notices(row_flags(rows, _runs(spark, folder), sites))
 
 
-def stable_keys_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Board rows keyed by the id in their link, else by the title-and-link fingerprint."""
-    from ..operators.boards import resolve_links, stable_keys, valid_sites
-
-    sites = valid_sites(_sites(spark, folder))
-    rows = resolve_links(_board_rows(spark, folder), sites).filter("link_ok")
-    return stable_keys(rows).select("run_id", "source_key", "page_no", "row_pos", "title", "link", "link_id", "bid_no")
-
-
 def cut_board_chains_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed page of a board run: surviving rows, whether it counts and whether it
     ended the chain."""
@@ -738,6 +725,11 @@ def collect_boards_job(spark: SparkSession, folder: str) -> DataFrame:
     return board_notice_table(board_collection(spark, folder))
 
 
+def board_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per board run: rows fetched, notices kept, pages counted, errors and partial flag."""
+    return board_collection(spark, folder).summary
+
+
 # --------------------------------------------------------------------------- pipelines
 
 
@@ -758,21 +750,17 @@ def stream_notices_job(spark: SparkSession, folder: str) -> DataFrame:
     import uuid
 
     from ..session import checkpoint_dir
+    from .outputs import published
     from .pipeline import stream_notices
 
     base = os.path.join(checkpoint_dir(spark), f"stream-notices-{uuid.uuid4().hex}")
+    out = os.path.join(base, "out")
     query = stream_notices(
-        spark,
-        folder,
-        _runs(spark, folder),
-        _sites(spark, folder),
-        os.path.join(base, "out"),
-        os.path.join(base, "checkpoint"),
-        file_glob="raw_pages*.parquet",
+        spark, folder, folder, _sites(spark, folder), out, os.path.join(base, "checkpoint"),
+        pages_glob="raw_pages*.parquet", runs_glob="runs*.parquet",
     )
     query.awaitTermination()
-    notices = spark.read.parquet(os.path.join(base, "out", "notices"))
-    return notices.select("run_id", "feed", *NOTICE_COLUMNS)
+    return published(spark, out, "notices").select("run_id", "feed", *NOTICE_COLUMNS)
 
 
 def save_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:

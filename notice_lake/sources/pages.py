@@ -3,8 +3,7 @@
 ``raw_pages`` holds one row per landed response, and a page may land several times. Every
 job here works on *parsed page rows*: the page's identity and fetch metadata, whether the
 body parsed, the API's own error code, the reported total and the page's items as a nested
-array. Landed rows are shuffled once by page key; the copy fetched last is chosen in that same
-stage, and only that copy is parsed, spread over all tasks.
+array. Only the copy of a page fetched last is parsed.
 """
 
 from __future__ import annotations
@@ -111,31 +110,43 @@ def with_outcome(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread_by_page(raw_pages: DataFrame) -> DataFrame:
-    """Landed rows hash-partitioned by page key, into as many partitions as the session shuffles into.
+def latest_copies(pages: DataFrame, key: list[str]) -> DataFrame:
+    """The copy of every page fetched last, where ``key`` names a page.
 
-    This is the one shuffle of page bodies: every copy of a page meets in one task, so the
-    copy fetched last is chosen there without another exchange, and parsing, the costly
-    Python step, runs spread over the cluster even when the input is a few large files.
-    The explicit count keeps adaptive execution from folding it into a handful of tasks.
+    An archive in fewer files than there are cores has to be dealt out anyway before its bodies are parsed, so
+    copies are compared after that one shuffle. Otherwise bodies stay where they are read: see
+    :func:`without_older_copies`. Ties on ``fetched_at`` fall to the longer response time, then the higher status,
+    then a hash of the body, so the choice never depends on partitioning.
     """
-    return raw_pages.repartition(int(raw_pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), *PAGE_KEY)
+    spark = pages.sparkSession
+    if len(pages.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return without_older_copies(pages, key)
+    # The explicit count keeps adaptive execution from folding the pages into a handful of tasks.
+    return _first_copies(pages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *key), key)
 
 
-def latest_raw_copies(raw_pages: DataFrame) -> DataFrame:
-    """The copy of every page fetched last, before parsing, so repeats are never parsed.
+def without_older_copies(pages: DataFrame, key: list[str]) -> DataFrame:
+    """:func:`latest_copies`, moving only pages that landed more than once.
 
-    Ties on ``fetched_at`` fall to the longer response time, then the higher status, then a
-    hash of the body, so the choice never depends on partitioning; copies equal in all of
-    these are byte-identical.
+    Repeated pages are found from their key columns alone. Their list is short, so Spark broadcasts it by its own
+    estimate, and all other pages are passed on within their task.
     """
-    order = Window.partitionBy(*PAGE_KEY).orderBy(
+    # Two pages with one hash would merely be compared in vain.
+    page = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in key]).alias("_page")
+    repeated = pages.groupBy(page).count().where("count > 1").select("_page")
+    keyed = pages.select("*", page)
+    once = keyed.join(repeated, "_page", "left_anti").select(*pages.columns)
+    return once.unionByName(_first_copies(keyed.join(repeated, "_page", "left_semi").select(*pages.columns), key))
+
+
+def _first_copies(pages: DataFrame, key: list[str]) -> DataFrame:
+    order = Window.partitionBy(*key).orderBy(
         F.col("fetched_at").desc(),
         F.col("elapsed_ms").desc(),
         F.col("http_status").desc_nulls_last(),
         F.xxhash64("body").desc(),
     )
-    return raw_pages.withColumn("_copy", F.row_number().over(order)).filter("_copy = 1").drop("_copy")
+    return pages.withColumn("_copy", F.row_number().over(order)).filter("_copy = 1").drop("_copy")
 
 
 def api_pages(raw_pages: DataFrame, feeds: list[str] | None = None, answered_only: bool = False) -> DataFrame:
@@ -153,7 +164,7 @@ def api_pages(raw_pages: DataFrame, feeds: list[str] | None = None, answered_onl
     pages = raw_pages.filter(F.col("feed").isin(*feeds))
     if answered_only:
         pages = pages.filter((F.col("http_status") == 200) & F.col("body").isNotNull())
-    latest = latest_raw_copies(spread_by_page(pages))
+    latest = latest_copies(pages, PAGE_KEY)
     xml = [f for f in feeds if f in XML_FEEDS]
     js = [f for f in feeds if f in JSON_FEEDS]
     parts = []

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from notice_lake.operators.boards import cut_board_chains
 from notice_lake.sources.json_parse import parse_json_page
-from notice_lake.sources.pages import META, parse_json_pages
+from notice_lake.schemas import PAGE_KEY
+from notice_lake.sources.pages import META, latest_copies, parse_json_pages, without_older_copies
 
 BODIES = {
     '{"jsonArray": [{"pblancId": "1", "totCnt": 1}]}': (True, 1),
@@ -52,3 +55,12 @@ def test_board_without_pagination_needs_one_page(spark):
     flagged = spark.createDataFrame([("one", 1, True), ("many", 1, True)], "run_id string, page_no int, kept boolean")
     got = {r.run_id: (r.counted, r.fail_at, r.fail_message) for r in cut_board_chains(status, flagged).collect()}
     assert got == {"one": (True, None, None), "many": (True, 2, "missing page")}
+
+
+def test_both_ways_to_choose_copies_agree(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/raw_pages.parquet").where("feed <> 'board'")
+    again = raw.where("page_no = 1").withColumn("fetched_at", F.col("fetched_at") + F.expr("interval 1 hour")).withColumn("body", F.lit(b""))
+    pages = raw.unionByName(again)
+    shown = ["run_id", "bid_type", "window_start", "page_no", "fetched_at", F.md5("body")]
+    one, other = (sorted(map(repr, choose(pages, PAGE_KEY).select(*shown).collect())) for choose in (latest_copies, without_older_copies))
+    assert one == other and len(one) == pages.select(*PAGE_KEY).distinct().count()

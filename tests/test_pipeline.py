@@ -1,55 +1,84 @@
+"""Published results of reruns, and the stream against the batch job."""
+
 import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from notice_lake.plans.outputs import publish, published
 from notice_lake.plans.pipeline import build_notices, stream_notices, write_outputs
 
 NOTICE_KEY = ["run_id", "feed", "source", "bid_no"]
 
 
-def _read(spark, folder, name):
-    return spark.read.parquet(os.path.join(folder, name))
-
-
 def _rows(df):
     return sorted(tuple(r) for r in df.select(*NOTICE_KEY, "title", "budget", "status").collect())
 
 
-def test_rerun_replaces_only_its_runs(spark, small_dir):
-    raw = spark.read.parquet(os.path.join(small_dir, "raw_pages.parquet"))
-    runs = spark.read.parquet(os.path.join(small_dir, "runs.parquet"))
-    sites = spark.read.parquet(os.path.join(small_dir, "sites.parquet"))
+def _tables(spark, folder):
+    return [spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("raw_pages", "runs", "sites")]
+
+
+def test_rerun_hides_what_it_no_longer_has(spark):
+    out = tempfile.mkdtemp(prefix="outputs-")
+    runs = spark.createDataFrame([("a",), ("b",)], "run_id string")
+    notices = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "3")], "run_id string, bid_no string")
+    rejects = spark.createDataFrame([("a", "bad amount"), ("b", "bad date")], "run_id string, reason string")
+    read = lambda name: sorted(map(tuple, published(spark, out, name).collect()))
+    publish(out, runs, {"notices": notices, "rejects": rejects}, {"health": spark.createDataFrame([("x", "error")], "source string, status string")})
+    assert (read("notices"), read("rejects"), read("health")) == ([("a", "1"), ("a", "2"), ("b", "3")], [("a", "bad amount"), ("b", "bad date")], [("x", "error")])
+    only_a = runs.where("run_id = 'a'")
+    publish(out, only_a, {"notices": notices.where("bid_no = '2'"), "rejects": rejects.limit(0)}, {"health": spark.createDataFrame([("x", "ok")], "source string, status string")})
+    assert (read("notices"), read("rejects"), read("health")) == ([("a", "2"), ("b", "3")], [("b", "bad date")], [("x", "ok")])
+    publish(out, only_a, {"notices": notices.limit(0), "rejects": rejects.limit(0)})
+    assert (read("notices"), read("rejects"), read("health")) == ([("b", "3")], [("b", "bad date")], [("x", "ok")])
+    with pytest.raises(ValueError, match="other"):
+        published(spark, out, "other")
+
+
+def test_uncommitted_attempt_is_never_seen(spark):
+    out = tempfile.mkdtemp(prefix="outputs-")
+    runs = spark.createDataFrame([("a",)], "run_id string")
+    rows = spark.createDataFrame([("a", 1)], "run_id string, n int")
+    publish(out, runs, {"notices": rows})
+    # An attempt that ended before its commit.
+    rows.withColumns({"n": F.lit(9), "attempt": F.lit("half")}).write.mode("append").partitionBy("attempt", "run_id").parquet(f"{out}/notices")
+    assert published(spark, out, "notices").collect() == rows.collect()
+
+
+def test_batch_outputs_are_published_whole(spark, small_dir):
+    raw, runs, sites = _tables(spark, small_dir)
     out = tempfile.mkdtemp(prefix="notice-out-")
     full = build_notices(raw, runs, sites)
-    write_outputs(full, out)
-    before = _rows(_read(spark, out, "notices"))
-    assert before == _rows(full.notices)
-    one_run = full.notices.select("run_id").first().run_id
-    only = build_notices(raw.filter(F.col("run_id") == one_run), runs.filter(F.col("run_id") == one_run), sites)
-    write_outputs(only, out)
-    assert _rows(_read(spark, out, "notices")) == before
-    summary = _read(spark, out, "run_summary")
-    assert summary.count() == full.run_summary.count()
-
-
-def test_stream_equals_batch_across_restart(spark, small_dir):
+    write_outputs(full, runs, out)
+    assert _rows(published(spark, out, "notices")) == _rows(full.notices)
+    assert published(spark, out, "run_summary").count() == runs.count()
+
+
+def test_stream_equals_batch_when_pages_and_runs_land_late(spark, small_dir):
     table = pq.read_table(os.path.join(small_dir, "raw_pages.parquet"))
-    landing = tempfile.mkdtemp(prefix="landing-")
-    half = table.num_rows // 2
-    pq.write_table(table.slice(0, half), os.path.join(landing, "part-0.parquet"))
-    runs = spark.read.parquet(os.path.join(small_dir, "runs.parquet"))
-    sites = spark.read.parquet(os.path.join(small_dir, "sites.parquet"))
+    run_rows = pq.read_table(os.path.join(small_dir, "runs.parquet"))
     base = tempfile.mkdtemp(prefix="stream-")
-    out, checkpoint = os.path.join(base, "out"), os.path.join(base, "checkpoint")
-    stream_notices(spark, landing, runs, sites, out, checkpoint).awaitTermination()
-    # The rest of the pages land later; the restarted query picks up only the new file.
-    pq.write_table(table.slice(half), os.path.join(landing, "part-1.parquet"))
-    stream_notices(spark, landing, runs, sites, out, checkpoint).awaitTermination()
-    raw = spark.read.parquet(os.path.join(small_dir, "raw_pages.parquet"))
+    pages, runs_dir, out, checkpoint = (os.path.join(base, name) for name in ("pages", "runs", "out", "checkpoint"))
+    for folder in (pages, runs_dir):
+        os.mkdir(folder)
+    half, known = table.num_rows // 2, run_rows.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{pages}/part-0.parquet")
+    pq.write_table(run_rows.slice(0, known), f"{runs_dir}/part-0.parquet")
+    raw, runs, sites = _tables(spark, small_dir)
+    advance = lambda: stream_notices(spark, pages, runs_dir, sites, out, checkpoint).awaitTermination()
+    advance()
+    # The rest of the pages land, then the rows of runs whose pages are long there.
+    pq.write_table(table.slice(half), f"{pages}/part-1.parquet")
+    advance()
+    pq.write_table(run_rows.slice(known), f"{runs_dir}/part-1.parquet")
+    advance()
     batch = build_notices(raw, runs, sites)
-    assert _rows(_read(spark, out, "notices")) == _rows(batch.notices)
-    # Replaying the same files changes nothing.
-    stream_notices(spark, landing, runs, sites, out, checkpoint).awaitTermination()
-    assert _rows(_read(spark, out, "notices")) == _rows(batch.notices)
+    assert _rows(published(spark, out, "notices")) == _rows(batch.notices)
+    shown = ["source_key", "status", "message"]
+    assert sorted(map(tuple, published(spark, out, "feed_health").select(*shown).collect())) == sorted(map(tuple, batch.feed_health.select(*shown).collect()))
+    # Without new files nothing changes.
+    advance()
+    assert _rows(published(spark, out, "notices")) == _rows(batch.notices)
