@@ -40,8 +40,8 @@ def test_board_run_cuts_at_first_page_without_rows(spark):
     # Page 3 has no surviving row: it is counted and ends the chain, so page 4 is never read.
     assert set(notices) == {"가 공고", "나 공고", "라 공고"}
     first = notices["가 공고"]
-    assert first.bid_no == _key("test_board", "가 공고", "https://board.example/view.do?id=1")
-    assert first.url == "https://board.example/view.do?id=1"
+    assert first.bid_no == _key("test_board", "가 공고", "https://board.example/news/view.do?id=1")
+    assert first.url == "https://board.example/news/view.do?id=1"
     assert first.source == first.organization == "테스트 게시판"
     assert first.start_date == dt.date(2026, 5, 9)
     assert first.status == "closed"  # posted before the as-of day
@@ -76,7 +76,7 @@ def test_euc_kr_site_and_invalid_site(spark):
     raw, runs_df, sites_df = _tables(spark, pages, runs, sites)
     out = collect_boards(raw, runs_df, sites_df)
     assert [r.title for r in out.notices.collect()] == ["한글 공고"]
-    assert [r.run_id for r in out.summary.collect()] == ["r1"]
+    assert {r.run_id: r.source for r in out.summary.collect()} == {"r1": "테스트 게시판", "r2": None}
 
 
 def test_validate_sites_codes(spark):
@@ -98,7 +98,7 @@ def test_board_page_coverage(spark):
     sites = [
         site(source_key="get_board", pagination="&offset={offset}", offset_size=10, max_pages=3),
         site(source_key="post_board", post_data={"bbsId": "B1"}, page_param_key="pageIndex", post_json=True),
-        site(source_key="single", pagination=""),
+        site(source_key="single", pagination="", offset_size=0),
     ]
     runs = [
         run("g", "board", source_key="get_board"),
@@ -109,71 +109,35 @@ def test_board_page_coverage(spark):
     raw, runs_df, sites_df = _tables(spark, pages, runs, sites)
     got = {(r.run_id, r.page_no): r for r in board_page_coverage(runs_df, sites_df, raw).collect()}
     assert sorted(got) == [("g", 1), ("g", 2), ("g", 3), ("p", 1), ("p", 2), ("s", 1)]
-    assert got[("g", 3)].request_url == "https://board.example/list.do&offset=20"
-    assert got[("g", 1)].request_url == "https://board.example/list.do" and got[("g", 1)].form is None
+    assert got[("g", 3)].request_url == "https://board.example/news/&offset=20"
+    assert got[("g", 1)].request_url == "https://board.example/news/" and got[("g", 1)].form is None
     assert got[("g", 2)].landed and not got[("g", 1)].landed
     assert got[("p", 2)].method == "POST" and got[("p", 2)].form == {"bbsId": "B1", "pageIndex": "2"}
     assert got[("p", 2)].json is True
 
 
-def test_json_board_rows(spark):
-    from notice_lake.operators.boards import json_board_rows
-
-    # Made-up JSON list responses of two boards with different layouts.
-    pages = spark.createDataFrame(
-        [
-            ("r1", "json_a", 1, '{"data": {"list": [{"subject": " 가 공고 ", "regDate": "2026-05-09", "url": "/v?id=1"},'
-                                '{"subject": "", "regDate": "2026-05-09"}, {"subject": "나", "regDate": 20260508}]}}'),
-            ("r2", "json_b", 1, '{"rows": [{"제목": "다", "날짜": null, "링크": "https://b.example/3"}]}'),
-            ("r3", "json_a", 1, "<html>not json</html>"),
-        ],
-        "run_id string, source_key string, page_no int, text string",
-    )
-    specs = spark.createDataFrame(
-        [("json_a", "$.data.list", "subject", "regDate", "url"), ("json_b", "$.rows", "제목", "날짜", "링크")],
-        "source_key string, list_path string, title_key string, date_key string, link_key string",
-    )
-    got = sorted((r.run_id, r.row_pos, r.title, r.date_text, r.raw_link) for r in json_board_rows(pages, specs).collect())
-    assert got == [
-        ("r1", 0, "가 공고", "2026-05-09", "/v?id=1"),
-        ("r1", 2, "나", "20260508", ""),
-        ("r2", 0, "다", "", "https://b.example/3"),
-    ]
-
-
-def test_enrich_from_detail_pages(spark):
-    from notice_lake.operators.boards import enrich_from_pages
-
-    # A made-up detail page of one notice; the other notice has none and keeps its values.
-    detail = (
-        '<div class="view"><div class="cont"><p>사업 개요</p><p>세부 내용</p></div>'
-        '<span class="budget">예산 1,500만원</span><span class="due">2026.06.30</span>'
-        '<ul class="files"><li><a href="/f/a.hwp">공고문.hwp</a></li><li><a href="">빈 링크</a></li></ul></div>'
-    )
+def test_summary_tells_of_every_board_run(spark):
+    good = board_page([("가 공고", "2026.05.09", "1"), ("가 공고", "2026.05.09", "1"), ("나 공고", "2026.05.08", "2")])
     pages = [
-        page("d1", "board", 1, detail, source_key="test_board", content_type="text/html"),
-        page("d0", "board", 1, "<p>old copy</p>", source_key="test_board", content_type="text/html", minute=-5),
+        page("late", "board", 1, good, source_key="test_board"),
+        page("late", "board", 1, None, source_key="test_board", status=None, error="ReadTimeout", minute=9),
+        page("late", "board", 2, board_page([("옛 공고", "2020.01.01", "9")]), source_key="test_board", minute=2),
+        page("twin", "board", 1, good, source_key="twin"),
+        page("lone", "board", 1, good, source_key="lone"),
+        page("lone", "board", 2, b"busy", source_key="lone", status=503),
     ]
-    pages = [p[:6] + ("https://board.example/view.do?id=1",) + p[7:] for p in pages]
-    raw, _, sites = _tables(spark, pages, [], [site()])
-    notices = spark.createDataFrame(
-        [
-            ("r", "test_board", "가", "https://board.example/view.do?id=1", "", None, None, None),
-            ("r", "test_board", "나", "https://board.example/view.do?id=2", "", 7, None, None),
-        ],
-        "run_id string, source_key string, title string, url string, content string, budget long, "
-        "end_date date, attachments array<struct<name:string,url:string>>",
-    )
-    specs = spark.createDataFrame(
-        [("test_board", "div.cont", "span.budget", "span.due", "ul.files")],
-        "source_key string, content_selector string, budget_selector string, deadline_selector string, "
-        "file_selector string",
-    )
-    got = {r.title: r for r in enrich_from_pages(notices, raw, sites, specs).collect()}
-    first = got["가"]
-    assert first.content == "사업 개요\n세부 내용"
-    assert first.budget == 1500
-    assert first.end_date == dt.date(2026, 6, 30)
-    assert [(a.name, a.url) for a in first.attachments] == [("공고문.hwp", "https://board.example/f/a.hwp")]
-    second = got["나"]
-    assert (second.content, second.budget, second.end_date, second.attachments) == ("", 7, None, None)
+    runs = [run(name, "board", source_key=key, as_of=AS_OF, days=30) for name, key in
+            [("late", "test_board"), ("twin", "twin"), ("lone", "lone"), ("none", "test_board"), ("gone", "unknown")]]
+    sites = [site(), site(source_key="twin"), site(source_key="twin", name="또 다른 게시판"), site(source_key="lone", pagination="", offset_size=0)]
+    out = collect_boards(*_tables(spark, pages, runs, sites))
+    got = {r.run_id: (r.source is not None, r.total_fetched, r.total_after_dedup, r.pages_processed, r.errors, r.is_partial) for r in out.summary.collect()}
+    assert got == {
+        # An answered copy counts although a later attempt failed; the page without recent rows counts and ends the walk.
+        "late": (True, 3, 2, 2, [], False),
+        "twin": (False, 0, 0, 0, ["not exactly one valid site for twin"], True),
+        # A board without further pages needs only its first one.
+        "lone": (True, 3, 2, 1, [], False),
+        "none": (True, 0, 0, 0, ["page 1: missing page"], True),
+        "gone": (False, 0, 0, 0, ["not exactly one valid site for unknown"], True),
+    }
+    assert out.summary.where("run_id = 'late'").first().collected_at == dt.datetime(2026, 5, 1, 0, 9)

@@ -1,4 +1,7 @@
+"""Dates in free text: every written form for many days, and texts whose reading is easy to get wrong."""
+
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,34 +10,28 @@ from notice_lake.functions.dates import label_status, normalize_date, split_peri
 
 D = dt.date
 
-CASES = [
-    ("2024-03-28", D(2024, 3, 28)),
-    ("2024.03.28", D(2024, 3, 28)),
-    ("2024/03/28", D(2024, 3, 28)),
-    ("20240328", D(2024, 3, 28)),
-    ("202403281400", D(2024, 3, 28)),
-    ("24-03-28", D(2024, 3, 28)),
-    ("2024년 3월 28일", D(2024, 3, 28)),
-    ("2024년3월28일", D(2024, 3, 28)),
-    ("2024-03-28 ~ 2024-04-05", D(2024, 3, 28)),
-    ("2024-01-02, 2024-03-28 ~ 2024-04-05", D(2024, 3, 28)),
-    ("접수: 2024.3.8", D(2024, 3, 8)),
-    (None, None),
-    ("", None),
-    ("   ", None),
-    ("미정", None),
-    ("2024-02-30", None),
-    ("2024-13-01", None),
-    ("20240328140000", None),
-    ("2024. 3. 28.", None),
-    ("28/03/2024", D(2028, 3, 20)),
-    ("99-12-31", D(2099, 12, 31)),
-    ("1900-02-29", D(2000, 2, 29)),
-    ("0000-01-01", D(2000, 1, 1)),
+# How a day may be written, with the place of its parts.
+FORMS = ["{y}-{m}-{d}", "{y}.{m:02}.{d:02}", "{y}/{m}/{d:02}", "{y}{m:02}{d:02}", "{y}{m:02}{d:02}0945", "{s:02}.{m:02}.{d:02}", "{y}년 {m}월 {d}일",
+         "{y}년{m:02}월{d:02}일", "등록 {y}.{m}.{d} (월)", "{y}-{m:02}-{d:02} ~ 2031-01-01", "1999.1.1, {y}.{m}.{d} ~ 2031.1.1"]
+
+ODD = [
+    (None, None), ("", None), (" \t ", None), ("추후 공지", None), ("2025-04-31", None), ("2025.00.10", None), ("20250101093000", None),
+    ("2025. 7. 4.", None), ("17/11/2025", D(2017, 11, 20)), ("00.02.29", D(2000, 2, 29)), ("2100-02-29", D(2000, 2, 29)),
 ]
 
 
-def test_normalize_date_vectors(spark):
+def _written():
+    rng = random.Random(4)
+    for form in FORMS:
+        for _ in range(20):
+            day = D(2001, 1, 1) + dt.timedelta(days=rng.randrange(9000))
+            yield form.format(y=day.year, s=day.year % 100, m=day.month, d=day.day), day
+
+
+CASES = [*_written(), *ODD]
+
+
+def test_normalize_date(spark):
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(CASES)], "i int, t string")
     got = {r.i: r.d for r in df.select("i", normalize_date(F.col("t")).alias("d")).collect()}
     for i, (text, want) in enumerate(CASES):
