@@ -16,6 +16,8 @@ The plan:
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,11 +89,12 @@ def decode_pages(raw_pages: DataFrame, sites: DataFrame) -> DataFrame:
 SELECTORS = ["list_selector", "title_selector", "date_selector", "grid_selector", "link_attr"]
 
 
-def board_rows(decoded: DataFrame, sites: DataFrame) -> DataFrame:
+def board_rows(decoded: DataFrame, sites: DataFrame, untitled: bool = False) -> DataFrame:
     """One row per list row of every decoded page of a valid site: ``row_pos`` (position
     among the page's list rows, from 0), title text, date text and the raw link value.
 
-    ``sites`` must be validated (see :func:`valid_sites`).
+    ``sites`` must be validated (see :func:`valid_sites`). Rows without a title come along, empty, if
+    ``untitled`` asks for them.
     """
     ship_package(decoded.sparkSession)
     cfg = sites.select("source_key", *SELECTORS)
@@ -100,7 +103,7 @@ def board_rows(decoded: DataFrame, sites: DataFrame) -> DataFrame:
         [pages.schema[c] for c in ("source_key", "run_id", "page_no")]
         + [T.StructField("rows", T.ArrayType(_row_struct()))]
     )
-    extracted = pages.select("source_key", "run_id", "page_no", "text", *SELECTORS).mapInArrow(extract_batches, schema)
+    extracted = pages.select("source_key", "run_id", "page_no", "text", *SELECTORS).mapInArrow(partial(extract_batches, untitled=untitled), schema)
     return extracted.select("run_id", "source_key", "page_no", F.explode("rows").alias("r")).select(
         "run_id", "source_key", "page_no", "r.row_pos", "r.title", "r.date_text", "r.raw_link"
     )

@@ -572,19 +572,29 @@ def feed_health_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_notices_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The current notice table fitted to the notice schema, with ok flags and reasons."""
-    from ..operators.conform import conform_notices
+    """The current notice table fitted to the notice schema, with ok flags and reasons; failing rows are published as rejects."""
+    from ..operators.conform import conform_notices, conformed_split
+    from .outputs import fresh_folder, publish
 
-    return conform_notices(read_table(spark, folder, "notice_snapshot")).drop("run_id")
+    given = read_table(spark, folder, "notice_snapshot")
+    _good, rejects = conformed_split(given)
+    publish(fresh_folder(spark, "conform-notices"), given.select("run_id"), {"rejects": rejects}, folders=False)
+    return conform_notices(given).drop("run_id")
 
 
 def custom_feed_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The current notice table treated as a caller's own feed: conformed, one row per
-    (run, source, key)."""
+    """The current notice table treated as a caller's own feed: its notices, rejects and run summaries are published.
+
+    Returns the notices, one row per (run, source, key).
+    """
     from ..operators.conform import custom_feed
+    from .outputs import fresh_folder, publish, published
 
-    notices, _rejects, _summary = custom_feed(read_table(spark, folder, "notice_snapshot"))
-    return notices
+    given = read_table(spark, folder, "notice_snapshot")
+    notices, rejects, summary = custom_feed(given)
+    out = fresh_folder(spark, "custom-feed")
+    publish(out, given.select("run_id"), {"notices": notices, "rejects": rejects, "run_summary": summary}, folders=False)
+    return published(spark, out, "notices")
 
 
 def upsert_notices_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -793,3 +803,32 @@ def keyword_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     collected = api_collection(spark, folder)
     runs, current = _runs(spark, folder), read_table(spark, folder, "notice_snapshot")
     return keyword_alerts(upsert_notices(current, notice_table(collected), runs), collected.notices, read_table(spark, folder, "keywords"))
+
+
+def current_tenders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of every tender in the merged table."""
+    from ..operators.tenders import current_tenders
+
+    return current_tenders(upsert_notices_job(spark, folder))
+
+
+def close_expired_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Close notices past their deadline in a new snapshot under the shared checkpoint folder; returns them."""
+    from ..operators.upsert import close_expired
+    from ..session import checkpoint_dir
+
+    return close_expired(upsert_notices_job(spark, folder), _runs(spark, folder), f"{checkpoint_dir(spark)}/snapshots")
+
+
+def winners_by_org_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which companies win each organization's tenders."""
+    from ..operators.awards import winners_by_org
+
+    return winners_by_org(collect_awards_job(spark, folder), _runs(spark, folder))
+
+
+def check_site_configs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What every board configuration finds on the pages of its latest run."""
+    from ..operators.site_check import check_site_configs
+
+    return check_site_configs(_sites(spark, folder), _runs(spark, folder), _raw(spark, folder))

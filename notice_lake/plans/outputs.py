@@ -20,11 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import checkpoint_dir
 
-def publish(folder: str, runs: DataFrame, by_run: dict[str, DataFrame], whole: dict[str, DataFrame] | None = None) -> str:
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for published results under the session's checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def publish(folder: str, runs: DataFrame, by_run: dict[str, DataFrame], whole: dict[str, DataFrame] | None = None, folders: bool = True) -> str:
     """Write the tables ``by_run`` (with ``run_id``) and ``whole`` and commit them; returns the attempt's name.
 
-    ``runs`` names every run that the job covered, also those without a row in any table.
+    ``runs`` names every run that the job covered, also those without a row in any table. Each run gets a folder
+    of its own in every table, unless ``folders`` is off, as it should be for very many small runs.
     """
     spark = runs.sparkSession
     now = dt.datetime.now(dt.timezone.utc)
@@ -32,9 +40,9 @@ def publish(folder: str, runs: DataFrame, by_run: dict[str, DataFrame], whole: d
     schemas = {}
     for name, df in [*by_run.items(), *(whole or {}).items()]:
         schemas[name] = df.schema.json()
-        parts = ["attempt", "run_id"] if name in by_run else ["attempt"]
+        parts = ["attempt", "run_id"] if name in by_run and folders else ["attempt"]
         # Rows of one run share files; a run with very many of them is split.
-        rows = df.hint("rebalance", "run_id") if name in by_run else df
+        rows = df.hint("rebalance", "run_id") if len(parts) == 2 else df
         rows.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy(*parts).parquet(f"{folder}/{name}")
     stamp = [F.lit(attempt).alias("attempt"), F.lit(now.isoformat()).cast("timestamp").alias("committed_at")]
     tables = lambda names: F.create_map(*[F.lit(x) for n in names for x in (n, schemas[n])]).cast("map<string,string>").alias("tables")

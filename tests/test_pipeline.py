@@ -21,18 +21,19 @@ def _tables(spark, folder):
     return [spark.read.parquet(os.path.join(folder, f"{name}.parquet")) for name in ("raw_pages", "runs", "sites")]
 
 
-def test_rerun_hides_what_it_no_longer_has(spark):
+@pytest.mark.parametrize("folders", [True, False])
+def test_rerun_hides_what_it_no_longer_has(spark, folders):
     out = tempfile.mkdtemp(prefix="outputs-")
     runs = spark.createDataFrame([("a",), ("b",)], "run_id string")
     notices = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "3")], "run_id string, bid_no string")
     rejects = spark.createDataFrame([("a", "bad amount"), ("b", "bad date")], "run_id string, reason string")
     read = lambda name: sorted(map(tuple, published(spark, out, name).collect()))
-    publish(out, runs, {"notices": notices, "rejects": rejects}, {"health": spark.createDataFrame([("x", "error")], "source string, status string")})
+    publish(out, runs, {"notices": notices, "rejects": rejects}, {"health": spark.createDataFrame([("x", "error")], "source string, status string")}, folders)
     assert (read("notices"), read("rejects"), read("health")) == ([("a", "1"), ("a", "2"), ("b", "3")], [("a", "bad amount"), ("b", "bad date")], [("x", "error")])
     only_a = runs.where("run_id = 'a'")
-    publish(out, only_a, {"notices": notices.where("bid_no = '2'"), "rejects": rejects.limit(0)}, {"health": spark.createDataFrame([("x", "ok")], "source string, status string")})
+    publish(out, only_a, {"notices": notices.where("bid_no = '2'"), "rejects": rejects.limit(0)}, {"health": spark.createDataFrame([("x", "ok")], "source string, status string")}, folders)
     assert (read("notices"), read("rejects"), read("health")) == ([("a", "2"), ("b", "3")], [("b", "bad date")], [("x", "ok")])
-    publish(out, only_a, {"notices": notices.limit(0), "rejects": rejects.limit(0)})
+    publish(out, only_a, {"notices": notices.limit(0), "rejects": rejects.limit(0)}, folders=folders)
     assert (read("notices"), read("rejects"), read("health")) == ([("b", "3")], [("b", "bad date")], [("x", "ok")])
     with pytest.raises(ValueError, match="other"):
         published(spark, out, "other")
