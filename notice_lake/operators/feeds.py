@@ -119,6 +119,11 @@ def _tender_url(no: Column, ord_: Column) -> Column:
     return F.concat(F.lit(head), no, F.lit(mid), ord_, F.lit(end))
 
 
+def tender_contact() -> Column:
+    """Name and phone of a tender's contact person."""
+    return label(" ", v("ntceInsttOfclNm"), v("ntceInsttOfclTelNo"))
+
+
 def tender_columns() -> tuple[dict[str, Column], Column]:
     no, ord_, full = _tender_no()
     start, end = date_of("bidNtceDt"), date_of("bidClseDt")
@@ -142,7 +147,7 @@ def tender_columns() -> tuple[dict[str, Column], Column]:
             ("bid_method", v("bidMethdNm")),
             ("contract_method", v("cntrctMthdNm")),
             ("award_method", v("sucsfbidMthdNm")),
-            ("contact", label(" ", v("ntceInsttOfclNm"), v("ntceInsttOfclTelNo"))),
+            ("contact", tender_contact()),
             ("contact_email", first_non_empty(v("ntceInsttOfclEmailAdrs"), v("dminsttOfclEmailAdrs"))),
             ("tech_eval_ratio", v("techAbltEvlRt")),
             ("price_eval_ratio", v("bidPrceEvlRt")),
@@ -440,6 +445,14 @@ MAPPINGS: dict[str, Callable[[], tuple[dict[str, Column], Column]]] = {
 }
 
 
+def by_feed(feeds: list[str], name: str) -> Column:
+    """One notice column over items of several feeds, by each item's own mapping.
+
+    For columns that need no date or amount, which :func:`with_values` would have to prepare.
+    """
+    return F.coalesce(*[F.when(F.col("feed") == feed, MAPPINGS[feed]()[0][name]) for feed in feeds])
+
+
 _BUILT: dict[tuple, object] = {}
 
 

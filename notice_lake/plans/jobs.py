@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.amounts import amount_ok, first_number, won
-from ..functions.compose import empty_to_null, fallback, gather, label, paired, zip_files
+from ..functions.compose import empty_to_null, zip_files
 from ..functions.dates import label_status, normalize_date, split_period
 from ..functions.markup import plain, tidy
 from ..operators.chains import chain_limits, kept_pages
 from ..operators.dedup import arrival_order, dedup_first
-from ..operators.feeds import map_all, map_items, tender_columns, v
+from ..operators.feeds import by_feed, map_all, map_items, tender_columns, tender_contact
 from ..operators.filters import (
     bid_type_kept,
     bid_type_position,
@@ -381,78 +381,31 @@ def extract_budgets_job(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("text", first_number(F.col("text")).alias("budget"))
 
 
-_KEY_EXPRESSIONS = {
-    "tender": lambda: F.concat(F.coalesce("bid_type", F.lit("")), F.lit("-"), _tender_full()),
-    "award": lambda: F.concat(F.lit("낙찰-"), F.coalesce("bid_type", F.lit("")), F.lit("-"), _tender_full()),
-    "contract": lambda: F.concat(
-        F.lit("계약-"), F.coalesce("bid_type", F.lit("")), F.lit("-"), fallback(v("dcsnCntrctNo"), v("untyCntrctNo"))
-    ),
-    "prespec": lambda: F.concat(
-        F.lit("사전규격-"), F.coalesce("bid_type", F.lit("")), F.lit("-"), fallback(v("bfSpecRgstNo"), v("refNo"))
-    ),
-    "program": lambda: F.concat(F.lit("BIZINFO-"), v("pblancId")),
-    "subsidy": lambda: F.concat(F.lit("GOV24-"), v("서비스ID")),
-    "startup": lambda: F.concat(F.lit("KSTARTUP-"), v("pbanc_sn")),
-    "ministry": lambda: F.concat(F.lit("MSS-"), v("itemId")),
-}
-
-
-def _tender_full() -> Column:
-    no, ord_ = v("bidNtceNo"), v("bidNtceOrd")
-    return F.when(ord_ != "", F.concat(no, F.lit("-"), ord_)).otherwise(no)
-
-
 def assign_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each API item's prefixed natural key, as its feed defines it."""
     items = unpacked_items(spark, folder, API_FEEDS)
-    key = None
-    for feed, make in _KEY_EXPRESSIONS.items():
-        key = F.when(F.col("feed") == feed, make()) if key is None else key.when(F.col("feed") == feed, make())
-    return items.select("run_id", "bid_type", "window_start", "page_no", "item_pos", "feed", key.alias("bid_no"))
+    return items.select("run_id", "bid_type", "window_start", "page_no", "item_pos", "feed", by_feed(API_FEEDS, "bid_no").alias("bid_no"))
 
 
 def fill_fallbacks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Start-up links and organisation from the first non-empty of several fields."""
     items = unpacked_items(spark, folder, ["startup"])
-    return items.select(
-        "run_id",
-        "page_no",
-        "item_pos",
-        fallback(v("detl_pg_url"), v("biz_aply_url"), v("biz_gdnc_url")).alias("url"),
-        v("detl_pg_url").alias("detail_url"),
-        fallback(v("pbanc_ntrp_nm"), v("sprv_inst"), default="창업진흥원").alias("organization"),
-    )
+    return items.select("run_id", "page_no", "item_pos", *[by_feed(["startup"], name).alias(name) for name in ("url", "detail_url", "organization")])
 
 
 def compose_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     """Tender categories as 'large > medium' and contacts as 'name phone'."""
-    from ..functions.strings import first_non_empty, join_non_empty
-
     items = unpacked_items(spark, folder, ["tender"])
-    large = first_non_empty(v("pubPrcrmntLrgClsfcNm"), v("prdctClsfcNoNm"))
-    medium = first_non_empty(v("pubPrcrmntMidClsfcNm"), v("mtrlClsfcNoNm"), v("dtlPrdctClsfcNoNm"))
     return items.select(
-        "run_id", "bid_type", "window_start", "page_no", "item_pos",
-        label(" > ", large, medium).alias("category"),
-        join_non_empty(" ", v("ntceInsttOfclNm"), v("ntceInsttOfclTelNo")).alias("contact"),
+        "run_id", "bid_type", "window_start", "page_no", "item_pos", by_feed(["tender"], "category").alias("category"), F.nullif(tender_contact(), F.lit("")).alias("contact")
     )
 
 
 def compose_content_job(spark: SparkSession, folder: str) -> DataFrame:
     """Notice content of subsidy, start-up and ministry items."""
-    items = unpacked_items(spark, folder, ["subsidy", "startup", "ministry"])
-    raw_body = F.col("fields").getItem("지원내용")
-    subsidy = F.concat_ws(
-        "\n",
-        F.when(v("서비스목적요약") != "", v("서비스목적요약")),
-        F.when(F.coalesce(raw_body, F.lit("")) != "", plain(raw_body)),
-    )
-    body = F.when(F.col("feed") == "startup", F.col("fields").getItem("pbanc_ctnt")).otherwise(
-        F.col("fields").getItem("dataContents")
-    )
-    cut = F.substring(plain(body), 1, 500)
-    content = F.when(F.col("feed") == "subsidy", subsidy).otherwise(cut)
-    return items.select("run_id", "feed", "page_no", "item_pos", content.alias("content"))
+    feeds = ["subsidy", "startup", "ministry"]
+    items = unpacked_items(spark, folder, feeds)
+    return items.select("run_id", "feed", "page_no", "item_pos", by_feed(feeds, "content").alias("content"))
 
 
 def gather_attachments_job(spark: SparkSession, folder: str) -> DataFrame:
