@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from notice_lake.llm.byte_pieces import SPLIT_PATTERN, default_rank_file, read_ranks
 from notice_lake.llm.shared import stored
 from notice_lake.llm.words import text_slices
-from notice_lake.session import ship_package
+from notice_lake.session import checkpoint_dir, ship_package
 
 #: Tokens that a task gathers before it packs them: a bound on its memory.
 GROUP_TOKENS = 3_000_000
@@ -149,33 +149,35 @@ def pack_documents(docs: DataFrame, rank_file: str, length: int = 2048, key: str
     return source.mapInArrow(run, PACKED)
 
 
-def _segment_lengths(ends: pa.ListArray) -> np.ndarray:
-    """For every row its number of pieces, followed by their lengths."""
-    counts, flat = ends.value_lengths().to_numpy(), ends.flatten().to_numpy()
-    first = np.cumsum(counts) - counts
-    before = np.concatenate(([0], flat[:-1]))
-    before[first] = 0
-    return np.insert(flat - before, first, counts)
+#: The index of packed files: where a row lies, and which pieces it holds.
+INDEX = "pack_id long, path string, path_row long, id_bits int, segment_ends array<int>, doc_ids array<long>, doc_offsets array<int>"
 
 
-def write_packed(packed: DataFrame, folder: str) -> DataFrame:
-    """The rows of :func:`pack_documents` as binary files in ``folder``, and one row per file written.
+def write_packed(packed: DataFrame, folder: str, largest_id: int) -> DataFrame:
+    """Write the rows of :func:`pack_documents` as binary files into ``folder``; returns an index with one entry per row.
 
     ``folder`` is an absolute path or a URI that all executors reach. A partition with rows gives three files of
-    little-endian 32-bit integers with its rows in the same order: ``tokens`` and ``positions`` hold a row's full
-    length each, and ``lengths`` its number of pieces followed by their lengths. The result tells each file's
-    ``partition``, ``kind``, ``path``, ``n_rows`` and ``n_values``. Every attempt of a task writes files of its own,
-    and only those of the attempt that counted are listed; existing files are never changed.
+    little-endian whole numbers with its rows in the same order:
+
+    - ``<path>.ids``: the matrix of token ids, in 16 bits each where ``largest_id`` allows it, else in 32;
+    - ``<path>.ends``: per row its number of pieces, then their cumulative lengths, in 32 bits;
+    - ``<path>.resets``: per row its number of pieces, then the places where positions restart at 0, in 32 bits.
+
+    The index gives ``path``, the row's place in it (``path_row``), ``id_bits`` and the row's pieces. Every attempt of a task
+    writes files of its own, and only those of the attempt that counted are in the index; existing files are never changed.
     """
     ship_package(packed.sparkSession)
+    bits = 16 if largest_id < 1 << 16 else 32
+
+    def counted(lists: pa.ListArray, values: np.ndarray) -> bytes:
+        counts = lists.value_lengths().to_numpy()
+        return np.insert(values, np.cumsum(counts) - counts, counts).astype("<i4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()
-        partition = context.partitionId() if context else 0
         store, root = fs.FileSystem.from_uri(folder)
-        kinds = ["tokens", "positions", "lengths"]
-        name = f"part-{partition:05d}-{uuid.uuid4().hex}"
-        rows, values = 0, [0, 0, 0]
+        name = f"part-{context.partitionId() if context else 0:05d}-{uuid.uuid4().hex}"
+        rows = 0
         with ExitStack() as stack:
             files: list[pa.NativeFile] = []
             for batch in batches:
@@ -183,22 +185,25 @@ def write_packed(packed: DataFrame, folder: str) -> DataFrame:
                     continue
                 if not files:
                     store.create_dir(root, recursive=True)
-                    files = [stack.enter_context(store.open_output_stream(f"{root}/{name}.{kind}")) for kind in kinds]
-                parts = [batch["token_ids"].flatten().to_numpy(), batch["positions"].flatten().to_numpy(), _segment_lengths(batch["segment_ends"])]
-                for n, part in enumerate(parts):
-                    files[n].write(part.astype("<i4").tobytes())
-                    values[n] += len(part)
-                rows += len(batch)
-        if rows:
-            paths = [f"{folder.rstrip('/')}/{name}.{kind}" for kind in kinds]
-            yield pa.RecordBatch.from_arrays([pa.array([partition] * 3, pa.int32()), pa.array(kinds), pa.array(paths), pa.array([rows] * 3), pa.array(values)],
-                                             ["partition", "kind", "path", "n_rows", "n_values"])
-
-    source = packed.select("token_ids", "positions", "segment_ends")
-    return stored(source.mapInArrow(run, "partition int, kind string, path string, n_rows long, n_values long"))
+                    files = [stack.enter_context(store.open_output_stream(f"{root}/{name}.{kind}")) for kind in ("ids", "ends", "resets")]
+                ends = batch["segment_ends"]
+                flat = ends.flatten().to_numpy()
+                resets = np.concatenate(([0], flat[:-1]))
+                resets[ends.offsets.to_numpy()[:-1] - ends.offsets[0].as_py()] = 0
+                for file, data in zip(files, (batch["token_ids"].flatten().to_numpy().astype(f"<u{bits // 8}").tobytes(), counted(ends, flat), counted(ends, resets)), strict=True):
+                    file.write(data)
+                count = len(batch)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["pack_id"], pa.array([f"{folder.rstrip('/')}/{name}"] * count), pa.array(np.arange(rows, rows + count)), pa.array([bits] * count, pa.int32()),
+                     ends, batch["doc_ids"], batch["doc_offsets"]],
+                    ["pack_id", "path", "path_row", "id_bits", "segment_ends", "doc_ids", "doc_offsets"])
+                rows += count
+
+    return stored(packed.drop("positions").mapInArrow(run, INDEX))
 
 
 def packed_rows(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
-    """All documents as packed rows of 2,048 token ids."""
+    """All documents packed into rows of 2,048 token ids, written as binary files to the shared folder; returns their index."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return pack_documents(docs, rank_file or default_rank_file())
+    ranks = rank_file or default_rank_file()
+    return write_packed(pack_documents(docs, ranks), f"{checkpoint_dir(spark).rstrip('/')}/packed-{uuid.uuid4().hex}", len(read_ranks(ranks)))

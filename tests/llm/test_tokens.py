@@ -10,6 +10,7 @@ import tiktoken
 
 from notice_lake.llm.byte_pieces import SPLIT_PATTERN, default_rank_file, encode_decode, read_ranks
 from notice_lake.llm.packing import best_fit, pack_documents, write_packed
+from notice_lake.llm.shared import stored
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -72,26 +73,29 @@ def test_packed_rows_hold_every_document(spark, coder):
         assert [t for _, ids in sorted(parts[n].items()) for t in ids] == [*coder.encode_ordinary(text or ""), 50256]
 
 
-def test_packed_files_hold_every_row(spark, tmp_path):
+@pytest.mark.parametrize("largest_id", [50_256, 100_000])
+def test_packed_files_hold_every_row(spark, tmp_path, largest_id):
     docs = spark.createDataFrame([(n, "word " * (n * 7 % 90)) for n in range(60)], "doc_id long, text string").repartition(3)
-    packed = pack_documents(docs, default_rank_file(), length=64).localCheckpoint()
-    want = sorted((r.token_ids, r.positions, r.segment_ends) for r in packed.collect())
-    first = write_packed(packed, f"{tmp_path}/rows").collect()
+    packed = stored(pack_documents(docs, default_rank_file(), length=64))
+    want = {r.pack_id: r for r in packed.collect()}
+    first = write_packed(packed, f"{tmp_path}/rows", largest_id).collect()
     # Writing again adds files and leaves the first ones as they are.
-    again = write_packed(packed, f"{tmp_path}/rows").collect()
+    again = write_packed(packed, f"{tmp_path}/rows", largest_id).collect()
     assert not {r.path for r in first} & {r.path for r in again}
-    for files in (first, again):
-        got = []
-        for part in {r.partition for r in files}:
-            own = {r.kind: r for r in files if r.partition == part}
-            data = {kind: np.fromfile(r.path, "<i4") for kind, r in own.items()}
-            assert all(len(data[kind]) == r.n_values for kind, r in own.items())
-            lengths = data["lengths"].tolist()
-            tokens, positions = (data[kind].reshape(own[kind].n_rows, 64).tolist() for kind in ("tokens", "positions"))
-            for row, places in zip(tokens, positions, strict=True):
-                count = lengths.pop(0)
-                got.append((row, places, np.cumsum(lengths[:count]).tolist()))
-                del lengths[:count]
-            assert not lengths
-        assert sorted(got) == want
-    assert write_packed(packed.limit(0), f"{tmp_path}/none").count() == 0
+    for index in (first, again):
+        assert sorted(r.pack_id for r in index) == sorted(want)
+        for path in {r.path for r in index}:
+            rows = sorted((r for r in index if r.path == path), key=lambda r: r.path_row)
+            ids = np.fromfile(f"{path}.ids", "<u2" if largest_id < 65_536 else "<u4").reshape(len(rows), 64)
+            ends, resets = (np.fromfile(f"{path}.{kind}", "<i4").tolist() for kind in ("ends", "resets"))
+            for n, row in enumerate(rows):
+                whole = want[row.pack_id]
+                assert row.path_row == n and ids[n].tolist() == whole.token_ids
+                pieces = ends.pop(0)
+                assert resets.pop(0) == pieces
+                assert ends[:pieces] == row.segment_ends == whole.segment_ends
+                # Padding counts as positions of 0 too, so only the packed part is compared.
+                assert resets[:pieces] == [i for i, at in enumerate(whole.positions[: ends[pieces - 1]]) if at == 0]
+                del ends[:pieces], resets[:pieces]
+            assert not ends and not resets
+    assert write_packed(packed.limit(0), f"{tmp_path}/none", largest_id).count() == 0
