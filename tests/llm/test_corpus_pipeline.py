@@ -31,3 +31,22 @@ def test_each_kind_of_bad_text_goes(spark, tmp_path):
     assert got[203].text.endswith(passage) and passage not in got[204].text and len(got[204].text.split()) == 40
     assert all(got[n].text == t for n, t in rows if n in got and n not in (204, 206))
     assert all(r.token_ids for r in got.values() if r.text)
+
+
+def test_odd_tables_pass_through(spark, tmp_path):
+    rng = random.Random(7)
+    prose = lambda: " ".join(f"{rng.choice('bcdfgh')}{rng.choice('aeiou')}{rng.choice('lmnrst')}" for _ in range(60))
+    passage = prose()
+    rows = [(1, passage, "a", 11), (2, prose() + " " + passage, "b", 12), (3, None, None, None), (4, "", "", 13), (5, prose(), "e", 14), (5, None, "e", 15)]
+    schema = "doc_id long, text string, kept_text string, n_words long"
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, schema)
+    for table, size in ((docs, 6), (docs.limit(0), 0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            table = stage(spark, table, str(tmp_path))
+            assert table.columns == docs.columns, name
+        got = table.collect()
+        # Columns named like an operator's own keep their values.
+        assert sorted((r.doc_id, r.kept_text, r.n_words) for r in got if r.n_words) == [(n, kept, words) for n, _, kept, words in rows if words][:size]
+        assert len(got) == size and all(passage not in (r.text or "") for r in got if r.doc_id == 2)
