@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from .plans.boards import collect_boards
 from .plans.collect import collect_feed
-from .plans.outputs import publish
+from .plans.outputs import publish_runs
 from .plans.pipeline import build_notices, write_outputs
-from .schemas import API_FEEDS, NOTICE_COLUMNS
+from .schemas import API_FEEDS
 from .sources.tables import read_table
 
 
@@ -42,8 +42,7 @@ def main(argv: list[str] | None = None) -> None:
         write_outputs(build_notices(raw, runs, sites), runs, args.output)
         return
     found = collect_boards(raw, runs, sites) if args.feed == "board" else collect_feed(raw, runs, args.feed)
-    tables = {"notices": found.notices.select("run_id", *NOTICE_COLUMNS), "rejects": found.rejects, "run_summary": found.summary}
-    publish(args.output, runs.where(F.col("feed") == args.feed), tables)
+    publish_runs(args.output, runs.where(F.col("feed") == args.feed), found)
 
 
 if __name__ == "__main__":

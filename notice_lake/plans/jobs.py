@@ -145,10 +145,21 @@ def ministry_notices_job(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- run jobs
 
 
-def _collect(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+def run_notices(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """One feed's deduplicated notices as input to another job; nothing is published."""
     return notice_table(collect_feed(_raw(spark, folder), _runs(spark, folder), feed))
 
 
+def _collect(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """Publish notices, rejects and run summaries of one feed's runs; returns the notices as published."""
+    from .outputs import fresh_folder, publish_runs, published
+
+    runs = _runs(spark, folder)
+    out = fresh_folder(spark, f"{feed}-runs")
+    publish_runs(out, runs.where(F.col("feed") == feed), collect_feed(_raw(spark, folder), runs, feed))
+    return published(spark, out, "notices")
+
+
 def collect_tenders_job(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated tender notices of every tender run."""
     return _collect(spark, folder, "tender")
@@ -211,7 +222,7 @@ def open_tenders_by_org_job(spark: SparkSession, folder: str) -> DataFrame:
     The group key is the run, so every group's aggregate is partial-aggregated before the
     shuffle; a run holding many tenders still moves one row per (task, group).
     """
-    notices = collect_tenders_job(spark, folder)
+    notices = run_notices(spark, folder, "tender")
     return (
         notices.filter(F.col("status") == "ongoing")
         .groupBy("run_id", "organization", "category")
@@ -249,12 +260,16 @@ def run_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Procurement items whose amounts do not convert, with reasons and the item as JSON."""
+    """Publish procurement items whose amounts do not convert as rejects, with reasons and the item as JSON; returns them."""
     from ..operators.rejects import amount_rejects
+    from .outputs import fresh_folder, publish, published
 
-    return amount_rejects(_raw(spark, folder)).select(
+    found = amount_rejects(_raw(spark, folder)).select(
         "run_id", "feed", "bid_type", "window_start", "page_no", "item_pos", F.lit("convert").alias("stage"), "reasons", "payload"
     )
+    out = fresh_folder(spark, "quarantine")
+    publish(out, _runs(spark, folder).where(F.col("feed").isin(*PROCUREMENT_FEEDS)), {"rejects": found}, folders=False)
+    return published(spark, out, "rejects")
 
 
 # --------------------------------------------------------------------------- chains
@@ -550,14 +565,24 @@ def custom_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     return published(spark, out, "notices")
 
 
-def upsert_notices_job(spark: SparkSession, folder: str) -> DataFrame:
-    """This batch's API notices merged into the current table; latest run wins per key."""
+def merged_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """This batch's API notices merged into the current table; latest run wins per key. Nothing is saved."""
     from ..operators.upsert import upsert_notices
 
     batch = union_notices_job(spark, folder)
     return upsert_notices(read_table(spark, folder, "notice_snapshot"), batch, _runs(spark, folder))
 
 
+def upsert_notices_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the merged notice table as a new snapshot, with its counts; returns the merged table."""
+    from ..operators.upsert import record_snapshot
+    from ..session import checkpoint_dir, durable
+
+    merged = durable(merged_notices(spark, folder))
+    record_snapshot(merged, f"{checkpoint_dir(spark)}/snapshots")
+    return merged
+
+
 # --------------------------------------------------------------------------- enrichment
 
 
@@ -572,7 +597,7 @@ def attach_details_job(spark: SparkSession, folder: str) -> DataFrame:
     """Start-up notices with their full detail maps."""
     from ..operators.enrich import attach_details, startup_details
 
-    notices = collect_startups_job(spark, folder)
+    notices = run_notices(spark, folder, "startup")
     return attach_details(notices, startup_details(unpacked_items(spark, folder, ["startup"])))
 
 
@@ -731,14 +756,14 @@ def save_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.upsert import save_snapshot
     from ..session import checkpoint_dir
 
-    return save_snapshot(upsert_notices_job(spark, folder), f"{checkpoint_dir(spark)}/snapshots")
+    return save_snapshot(merged_notices(spark, folder), f"{checkpoint_dir(spark)}/snapshots")
 
 
 def award_price_ratio_job(spark: SparkSession, folder: str) -> DataFrame:
     """How far below the estimated price tenders are won, per bid type and award method."""
     from ..operators.awards import award_price_ratio
 
-    return award_price_ratio(collect_tenders_job(spark, folder), collect_awards_job(spark, folder), _runs(spark, folder))
+    return award_price_ratio(run_notices(spark, folder, "tender"), run_notices(spark, folder, "award"), _runs(spark, folder))
 
 
 def notice_changes_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -762,7 +787,7 @@ def current_tenders_job(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of every tender in the merged table."""
     from ..operators.tenders import current_tenders
 
-    return current_tenders(upsert_notices_job(spark, folder))
+    return current_tenders(merged_notices(spark, folder))
 
 
 def close_expired_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -770,14 +795,14 @@ def close_expired_job(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.upsert import close_expired
     from ..session import checkpoint_dir
 
-    return close_expired(upsert_notices_job(spark, folder), _runs(spark, folder), f"{checkpoint_dir(spark)}/snapshots")
+    return close_expired(merged_notices(spark, folder), _runs(spark, folder), f"{checkpoint_dir(spark)}/snapshots")
 
 
 def winners_by_org_job(spark: SparkSession, folder: str) -> DataFrame:
     """Which companies win each organization's tenders."""
     from ..operators.awards import winners_by_org
 
-    return winners_by_org(collect_awards_job(spark, folder), _runs(spark, folder))
+    return winners_by_org(run_notices(spark, folder, "award"), _runs(spark, folder))
 
 
 def check_site_configs_job(spark: SparkSession, folder: str) -> DataFrame:

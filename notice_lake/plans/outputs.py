@@ -20,7 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..schemas import NOTICE_COLUMNS
 from ..session import checkpoint_dir
+from .boards import BoardRuns
+from .collect import FeedRuns
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
@@ -53,6 +56,12 @@ def publish(folder: str, runs: DataFrame, by_run: dict[str, DataFrame], whole: d
     return attempt
 
 
+def publish_runs(folder: str, runs: DataFrame, found: FeedRuns | BoardRuns) -> str:
+    """Publish the notices, rejects and summaries that a run job found for ``runs``."""
+    notices = found.notices.select("run_id", *NOTICE_COLUMNS)
+    return publish(folder, runs, {"notices": notices, "rejects": found.rejects, "run_summary": found.summary})
+
+
 def published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` as it stands after every commit in ``folder``."""
     commits = spark.read.parquet(f"{folder}/commits").where(F.col("tables").getItem(name).isNotNull())

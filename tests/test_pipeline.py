@@ -1,5 +1,6 @@
 """Published results of reruns, and the stream against the batch job."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,7 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from notice_lake.plans.outputs import publish, published
+from builders import RAW_PAGES, RUNS, page, run, xml_page
+from notice_lake.plans import jobs
+from notice_lake.plans.collect import collect_feed
+from notice_lake.plans.outputs import publish, publish_runs, published
 from notice_lake.plans.pipeline import build_notices, stream_notices, write_outputs
 
 NOTICE_KEY = ["run_id", "feed", "source", "bid_no"]
@@ -83,3 +87,26 @@ def test_stream_equals_batch_when_pages_and_runs_land_late(spark, small_dir):
     # Without new files nothing changes.
     advance()
     assert _rows(published(spark, out, "notices")) == _rows(batch.notices)
+
+
+def test_run_job_publishes_and_replaces_its_runs(spark):
+    out = tempfile.mkdtemp(prefix="outputs-")
+    runs = spark.createDataFrame([run("t", "tender", bid_types=["용역"]), run("empty", "tender", bid_types=["용역"])], RUNS)
+
+    def collect(*amounts):
+        items = [[("bidNtceNo", str(n)), ("bidNtceNm", "n"), ("asignBdgtAmt", amount)] for n, amount in enumerate(amounts)]
+        pages = spark.createDataFrame([page("t", "tender", 1, xml_page(items, len(items)), bid_type="용역", window_start=dt.date(2026, 4, 24))], RAW_PAGES)
+        publish_runs(out, runs, collect_feed(pages, runs, "tender"))
+        summaries = {r.run_id: r.total_after_dedup for r in published(spark, out, "run_summary").collect()}
+        return [sorted(r.bid_no for r in published(spark, out, "notices").collect()), [list(r.reasons) for r in published(spark, out, "rejects").collect()], summaries]
+
+    assert collect("5", "1,000", "") == [["용역-0", "용역-2"], [["asignBdgtAmt"]], {"t": 2, "empty": 0}]
+    assert collect("5") == [["용역-0"], [], {"t": 1, "empty": 0}]
+
+
+@pytest.mark.parametrize(("job", "feed"), [(jobs.collect_tenders_job, "tender"), (jobs.collect_programs_job, "program")])
+def test_run_job_returns_what_it_found(spark, small_dir, job, feed):
+    found = jobs.run_notices(spark, small_dir, feed)
+    got = job(spark, small_dir)
+    assert got.columns == found.columns
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, found.collect()))
