@@ -1,9 +1,9 @@
 """Benchmark passages inside training documents, found with DataFrame operations only.
 
-Benchmark texts are cut into windows of 13 words; a shorter text is one window. Each window is
-filed under its longest word, which is rare in most corpora, so only documents holding that
-word are compared with the window itself, word by word. The windows are broadcast where a
-count shows that they are few; a shuffled join gives the same rows otherwise.
+Benchmark texts are cut into n-grams of 13 words; a shorter text is one n-gram. Their hashes form a set that
+every task gets. It holds the hashes cut to 21 bits, so it has at most two million entries however large the
+benchmark is. Each document's n-grams are looked up in it where the document is read. Only those found there
+move on, to be compared word by word with the benchmark's own.
 """
 
 from __future__ import annotations
@@ -13,9 +13,13 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notice_lake.llm.shared import stored
+
 WINDOW = 13
-#: Windows that may be broadcast: about 100 MB at 500 bytes each.
-BROADCAST_WINDOWS = 200_000
+#: Possible entries of the hash set that is broadcast.
+SLOTS = 1 << 21
+#: Words of a text whose n-grams are made at a time.
+PART = 1000
 #: A document is contaminated if at least one word in so many lies in a benchmark passage.
 WORDS_PER_HIT = 20
 
@@ -30,13 +34,35 @@ def benchmark_words(text: Column) -> Column:
 
 
 def _windows(benchmark: DataFrame, item: str, text: str) -> DataFrame:
-    """One row per item and distinct window: its words, its longest word and where that stands."""
+    """One row per item and distinct n-gram: its words, and its slot in the hash set."""
     words = benchmark.select(F.col(f"`{item}`").cast("string").alias("item"), benchmark_words(F.col(f"`{text}`").cast("string")).alias("all"))
-    starts = words.where(F.size("all") > 0).select(
-        "item", "all", F.explode(F.sequence(F.lit(1), F.greatest(F.size("all") - (WINDOW - 1), F.lit(1)))).alias("start"))
-    cut = starts.select("item", F.slice("all", F.col("start"), WINDOW).alias("window")).distinct()
-    longest = F.array_max(F.transform("window", lambda word: F.struct(F.length(word).alias("size"), word.alias("word"))))["word"]
-    return cut.withColumn("anchor", longest).withColumn("offset", F.array_position("window", F.col("anchor")).cast("int"))
+    size = F.least(F.size("all"), F.lit(WINDOW))
+    cut = words.where(F.size("all") > 0).select("item", F.explode(_ngrams(F.col("all"), F.size("all") - size + 1, size)).alias("window"))
+    return cut.distinct().withColumn("slot", _slot(F.col("window")))
+
+
+def _slot(window: Column) -> Column:
+    return F.pmod(F.xxhash64(window), F.lit(SLOTS)).cast("int")
+
+
+def _ngrams(words: Column, count: Column, size: Column) -> Column:
+    """The first ``count`` runs of ``size`` words."""
+    return F.transform(F.sequence(F.lit(1), count), lambda start: F.slice(words, start, size))
+
+
+def _placed_ngrams(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """Every n-gram of the given sizes in the texts (content, words): content, first word's number, words.
+
+    Texts are cut into overlapping parts first, so that no row ever holds all n-grams of a long text.
+    """
+    first = F.sequence(F.lit(0), F.size("words"), F.lit(PART))
+    part = F.transform(first, lambda at: F.struct(at.alias("first"), F.slice("words", at + 1, PART + WINDOW - 1).alias("words")))
+    parts = texts.select("content", F.explode(part).alias("part")).select("content", "part.*").where(F.size("words") > 0)
+    count = F.least(F.size("words"), F.lit(PART))
+    grams = F.explode(F.array(*[F.struct(F.lit(size).alias("size"), _ngrams(F.col("words"), count, F.lit(size)).alias("windows")) for size in sizes]))
+    return (parts.select("content", "first", grams.alias("g")).select("content", "first", "g.size", F.posexplode("g.windows").alias("at", "window"))
+            # Runs cut short by the end of the text aren't n-grams of this size.
+            .where(F.size("window") == F.col("size")).select("content", (F.col("first") + F.col("at")).alias("start"), "window"))
 
 
 def _covered(spans: Column) -> Column:
@@ -58,19 +84,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     an id count as hits but are not listed. Results are joined back by the text's content, so
     keys may be missing or repeated, and each distinct text is counted once.
     """
-    windows = _windows(benchmark, item, item_text).persist()
-    try:
-        small = windows.count() <= BROADCAST_WINDOWS
-    finally:
-        windows.unpersist()
+    windows = stored(_windows(benchmark, item, item_text))
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     content = F.struct(F.xxhash64(body).alias("a"), F.xxhash64(F.lit(1), body).alias("b"))
     words = docs.select(content.alias("content"), benchmark_words(body).alias("words"))
-    # Outer, so that Spark adds no filter that splits every text a second time.
-    placed = words.select("content", "words", F.posexplode_outer("words").alias("place", "anchor"))
-    found = (placed.join(F.broadcast(windows) if small else windows, "anchor")
-             .withColumn("start", F.col("place") - F.col("offset") + 1)
-             .where("start >= 0").where(F.slice("words", F.col("start") + 1, F.size("window")) == F.col("window"))
+    # Short items add n-grams of their own size, of at most 13 sizes in all.
+    sizes = sorted({WINDOW} | {r["size"] for r in windows.select(F.size("window").alias("size")).distinct().collect()})
+    known = F.broadcast(windows.select("slot").distinct())
+    candidates = _placed_ngrams(words, sizes).withColumn("slot", _slot(F.col("window"))).join(known, "slot", "left_semi")
+    found = (candidates.join(windows.select("item", "window"), "window")
              .groupBy("content").agg(F.collect_set(F.struct("start", (F.col("start") + F.size("window")).alias("stop"))).alias("spans"),
                                      F.sort_array(F.collect_set("item")).alias("found")))
     added = {"n_words", "n_hit", "items", "contaminated"}

@@ -30,6 +30,9 @@ def test_against_plain_search(spark):
     text = lambda n: " ".join(rng.choice(vocabulary) + rng.choice(["", ",", ". "]) for _ in range(n))
     items = [(n, text(size)) for n, size in enumerate([13, 14, 20, 40, 3, 1, 0])] + [(7, None), (2, "zq zq zq"), (2, "zq zq zq")]
     texts = [None, "", "...", text(30), "zq zq zq zq zq"] + [text(rng.randint(0, 40)) + " " + (rng.choice(items)[1] or "").upper() + "! " + text(rng.randint(0, 400)) for _ in range(40)]
+    # Long texts, with a passage at every place around the end of a part.
+    texts += [" ".join(["pad"] * before + [items[3][1], "zq zq zq"] + ["pad"] * 1200) for before in range(955, 1003, 4)]
+    texts += ["pad " * 997 + "zq zq zq", "pad " * 999 + "zq zq zq zq"]
     rows = [(n, t, "clash") for n, t in enumerate(texts)] + [(3, texts[3], "clash"), (None, texts[5], "clash")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, Items string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
