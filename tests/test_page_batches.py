@@ -6,12 +6,15 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from builders import RAW_PAGES, page
 from pyspark.sql import functions as F
 
+from notice_lake.schemas import PAGE_KEY
 from notice_lake.session import PAGE_BATCHES, durable
 from notice_lake.sources.batches import by_bytes
 from notice_lake.sources.html_rows import detail_batches, extract_batches
 from notice_lake.sources.json_parse import LIST_CONFIG, json_list_batches, parse_json_batches
+from notice_lake.sources.pages import without_older_copies
 from notice_lake.sources.xml_parse import parse_xml_batches
 
 MB = 1 << 20
@@ -63,3 +66,22 @@ def test_durable_sends_python_few_megabytes_and_writes_small_row_groups(spark):
     written = durable(spark.createDataFrame([(numbers.randbytes(60_000),) for _ in range(300)], "body binary").coalesce(1))
     groups = [pq.ParquetFile(path.removeprefix("file://")).metadata.num_row_groups for path in written.inputFiles()]
     assert max(groups) > 1
+
+
+def test_pages_landed_once_are_not_shuffled(spark, tmp_path, capsys):
+    numbers = random.Random(2)
+    landed = [page(f"run-{n % 300}", "tender", n % 300 + 1, numbers.randbytes(3_000), minute=n) for n in range(302)]
+    spark.createDataFrame(landed, RAW_PAGES).write.parquet(str(tmp_path / "pages"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # Far below the size of the pages, and enough for the list of the two that landed twice.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+        latest = without_older_copies(spark.read.parquet(str(tmp_path / "pages")), PAGE_KEY)
+        latest.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" not in plan
+        assert plan.count("BroadcastHashJoin") == 2
+        assert latest.count() == 300
+        assert sorted(row.page_no for row in latest.where("fetched_at >= '2026-05-01 05:00:00'").collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
